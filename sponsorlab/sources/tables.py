@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sponsorlab.sources.files import path_exists
 from sponsorlab.sources.schemas import ROW_KEYS, SCHEMAS
 
 
@@ -18,17 +19,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
 
 def read_table(spark: SparkSession, root: str, name: str, declared: bool = True) -> DataFrame:
     """Read one table; a missing path is an error, never an empty result."""
     path = table_path(root, name)
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"table {name!r} not found at {path}")
     reader = spark.read
     if declared and name in SCHEMAS:
