@@ -130,3 +130,40 @@ def platform_metrics(summary: DataFrame) -> DataFrame:
          / F.greatest(F.col("total_revenue"), F.lit(1e-9))).alias("advertiser_roi"),
         F.when(F.col("total_impressions") > 0, F.col("total_clicks") / F.col("total_impressions"))
         .otherwise(F.lit(0.0)).alias("avg_ctr"))
+
+
+RANKING_POLICIES = ["quality", "bid", "ctr", "random"]
+
+
+def policy_order(policy: Column, seed: int = 42) -> list[Column]:
+    """Sort keys that rank one request under each policy (ascending):
+    quality = bid*ctr desc, lower bid, cand_seq; bid = bid desc, cand_seq;
+    ctr = ctr desc, cand_seq; random = md5('seed:request:cand') asc."""
+    s = F.col("bid") * F.col("predicted_ctr")
+    k1 = (F.when(policy == "quality", -s).when(policy == "bid", -F.col("bid"))
+          .when(policy == "ctr", -F.col("predicted_ctr")))
+    rnd = F.when(policy == "random", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("request_id").cast("string"),
+                                                       F.col("cand_seq").cast("string"))))
+    k2 = F.when(policy == "quality", F.col("bid"))
+    return [k1.asc(), rnd.asc(), k2.asc(), F.col("cand_seq").asc()]
+
+
+def clear_under_policies(candidates: DataFrame, policies: list[str] = RANKING_POLICIES, slots: int = 3,
+                         seed: int = 42) -> DataFrame:
+    """Winners of every request under each ranking policy; every policy prices
+    on bid * ctr. The log is hash-partitioned by request once; policies are
+    fanned out after the shuffle, and the (request, policy) window reuses that
+    partitioning, so the fan-out never multiplies shuffle volume."""
+    per_request = eligible(candidates).repartition("request_id")
+    fanned = per_request.withColumn("policy", F.explode(F.array(*[F.lit(p) for p in policies])))
+    ranked = rank_ads(fanned, order=policy_order(F.col("policy"), seed), by=("request_id", "policy"))
+    return price_ranked(ranked, slots=slots)
+
+
+def clear_weighted(candidates: DataFrame, weights: list[float], slots: int = 3) -> DataFrame:
+    """Winners when ranking and pricing on bid^(1-w) * ctr^w, for each weight w."""
+    per_request = eligible(candidates).repartition("request_id")
+    fanned = per_request.withColumn("weight", F.explode(F.array(*[F.lit(float(w)) for w in weights])))
+    s = F.pow(F.col("bid"), F.lit(1.0) - F.col("weight")) * F.pow(F.col("predicted_ctr"), F.col("weight"))
+    ranked = rank_ads(fanned, score=s, by=("request_id", "weight"))
+    return price_ranked(ranked, slots=slots)

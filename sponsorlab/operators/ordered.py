@@ -31,14 +31,16 @@ def _range_index(df: DataFrame, seg: list[str], fine: str, ranges: int, accuracy
 
 
 def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str] | None = None,
-                ranges: int = DEFAULT_RANGES, prefix: str = "cum_") -> DataFrame:
-    """Inclusive running sums of ``values`` in ``order`` within each ``by`` group.
+                ranges: int = DEFAULT_RANGES, prefix: str = "cum_", tie: list[str] | None = None) -> DataFrame:
+    """Inclusive running sums of ``values`` in ``order`` then ``tie`` within each ``by`` group.
 
-    ``order[-1]`` must be numeric and, together with ``by + order[:-1]``, unique
-    per row. Leading order columns are coarse levels (their distinct
-    combinations per group should be modest, e.g. positions or segments).
+    ``order[-1]`` must be numeric; ``by + order + tie`` must be unique per row.
+    Leading order columns are coarse levels (their distinct combinations per
+    group should be modest, e.g. positions or segments). ``tie`` columns only
+    break ties of the last order column, so ties stay inside one range.
     """
     by = list(by or [])
+    tie = list(tie or [])
     coarse, fine = list(order[:-1]), order[-1]
     seg = by + coarse
     ranged = _range_index(df, seg, fine, ranges)
@@ -48,7 +50,7 @@ def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str
     offsets = totals.select(*seg, "__range", *[F.coalesce(F.sum(f"__t_{v}").over(w_off), F.lit(0))
                                                .alias(f"__o_{v}") for v in values])
     j = ranged.join(offsets, seg + ["__range"], "left")
-    w_in = Window.partitionBy(*seg, "__range").orderBy(fine).rowsBetween(Window.unboundedPreceding, 0)
+    w_in = Window.partitionBy(*seg, "__range").orderBy(fine, *tie).rowsBetween(Window.unboundedPreceding, 0)
     for v in values:
         j = j.withColumn(f"{prefix}{v}", F.col(f"__o_{v}") + F.sum(v).over(w_in))
     return j.drop("__range", *[f"__o_{v}" for v in values])
