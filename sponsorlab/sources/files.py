@@ -18,6 +18,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     p, fs = _fs(spark, path)
     out = fs.create(p, True)
