@@ -57,9 +57,9 @@ def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str
 
 
 def row_numbers(df: DataFrame, order: list[str], by: list[str] | None = None, name: str = "row_number",
-                ranges: int = DEFAULT_RANGES) -> DataFrame:
-    """1-based row number in ``order`` (unique per row) within ``by`` groups."""
-    out = prefix_sums(df.withColumn("__one", F.lit(1)), order, ["__one"], by, ranges, prefix="__cum")
+                ranges: int = DEFAULT_RANGES, tie: list[str] | None = None) -> DataFrame:
+    """1-based row number in ``order`` then ``tie`` (unique per row) within ``by`` groups."""
+    out = prefix_sums(df.withColumn("__one", F.lit(1)), order, ["__one"], by, ranges, prefix="__cum", tie=tie)
     return out.withColumn(name, F.col("__cum__one").cast("bigint")).drop("__one", "__cum__one")
 
 
