@@ -12,8 +12,12 @@ _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sponsorlab",
-                  extra: dict | None = None) -> SparkSession:
-    """A session with the settings the operators assume: UTC, AQE on, UI off."""
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the operators assume: UTC, AQE on, UI off.
+
+    Iterative jobs (training epochs, grid searches) run thousands of small
+    jobs, so the history the driver keeps per job and query is trimmed.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -25,6 +29,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
+        .config("spark.ui.retainedJobs", "200")
+        .config("spark.ui.retainedStages", "200")
+        .config("spark.ui.retainedTasks", "20000")
+        .config("spark.sql.ui.retainedExecutions", "50")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
