@@ -174,11 +174,9 @@ def standardize_dense(spark: SparkSession, root: str) -> DataFrame:
 def enrich_impressions(spark: SparkSession, root: str) -> DataFrame:
     """Impressions with unscaled business and user features and vocabulary codes."""
     imp = _impressions(spark, root).select("impression_id", "business_id", "user_id")
-    biz = _business_features(spark, root)
-    reviews = read_table(spark, root, "reviews")
-    profile = FE.user_profile(read_distinct(spark, root, "users"), reviews)
-    top = FE.user_top_cuisine(reviews, biz)
-    vocab = FE.build_vocabularies(biz)
+    store = _fitted_store(spark, root)
+    p = store.parts
+    biz, profile, top, vocab = p["business_features"], p["user_profile"], p["user_top_cuisine"], p["vocabularies"]
     cuisine_codes = FE.vocab_codes(vocab, "primary_cuisine", "primary_cuisine", "fe_primary_cuisine_idx")
     city_codes = FE.vocab_codes(vocab, "city_encoded", "city", "fe_city_idx")
     pref_codes = FE.vocab_codes(vocab, "top_cuisine_preference", "top_cuisine", "fe_top_cuisine_preference_idx")
@@ -189,14 +187,14 @@ def enrich_impressions(spark: SparkSession, root: str) -> DataFrame:
          .join(pref_codes, "top_cuisine", "left")
          .select("user_id", "avg_rating_given", F.col("log_review_count").alias("user_log"), "account_age_years",
                  "fe_top_cuisine_preference_idx"))
-    defaults = (FE.vocab_codes(vocab, "primary_cuisine", "t", "other_c").filter(F.col("t") == TX.OTHER_CUISINE)
-                .crossJoin(FE.vocab_codes(vocab, "city_encoded", "t2", "unknown_city")
-                           .filter(F.col("t2") == TX.UNKNOWN_CITY))
-                .crossJoin(FE.vocab_codes(vocab, "top_cuisine_preference", "t3", "other_p")
-                           .filter(F.col("t3") == TX.OTHER_CUISINE))
-                .select("other_c", "unknown_city", "other_p"))
-    j = (imp.join(b, "business_id", "left").join(u, "user_id", "left").crossJoin(F.broadcast(defaults))
-         .withColumn("__known_biz", F.col("fe_city_idx").isNotNull() | F.col("rating_vs_city_avg").isNotNull()))
+    defaults = vocab.agg(
+        F.max(F.when((F.col("feature") == "primary_cuisine") & (F.col("token") == TX.OTHER_CUISINE), F.col("idx")))
+        .alias("other_c"),
+        F.max(F.when((F.col("feature") == "city_encoded") & (F.col("token") == TX.UNKNOWN_CITY), F.col("idx")))
+        .alias("unknown_city"),
+        F.max(F.when((F.col("feature") == "top_cuisine_preference") & (F.col("token") == TX.OTHER_CUISINE),
+                     F.col("idx"))).alias("other_p"))
+    j = imp.join(b, "business_id", "left").join(u, "user_id", "left").crossJoin(F.broadcast(defaults))
     return j.select(
         "impression_id",
         F.coalesce("rating_vs_city_avg", F.lit(0.0)).alias("fe_rating_vs_city_avg"),
