@@ -42,6 +42,9 @@ SCHEMAS = {
     "fm_weights": _struct(("field", S), ("token", S), ("w", D), ("v", T.ArrayType(D))),
 }
 
+# Tables whose key never repeats: reading them needs no deduplication shuffle.
+UNIQUE_TABLES = {"businesses", "users", "campaigns", "ad_requests", "fm_weights"}
+
 # Rows sharing these columns are copies of one another; deduplicating on them is exact.
 ROW_KEYS = {
     "businesses": ["business_id"],

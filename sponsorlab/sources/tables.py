@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlab.sources.files import path_exists
-from sponsorlab.sources.schemas import ROW_KEYS, SCHEMAS
+from sponsorlab.sources.schemas import ROW_KEYS, SCHEMAS, UNIQUE_TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,7 +34,10 @@ def read_table(spark: SparkSession, root: str, name: str, declared: bool = True)
 
 def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     """Drop replayed copies. Rows equal on the table's row key are equal
-    everywhere, so deduplicating on the key alone is exact and cheaper."""
+    everywhere, so deduplicating on the key alone is exact and cheaper.
+    Tables whose key never repeats are returned as they are."""
+    if name in UNIQUE_TABLES:
+        return df
     return df.dropDuplicates(ROW_KEYS[name])
 
 
@@ -55,7 +58,11 @@ def load_candidates(spark: SparkSession, root: str) -> DataFrame:
     missing = raw.filter(F.col("business_id").isNull() | F.col("campaign_id").isNull()).limit(1).count()
     if missing:
         raise ValueError("auction_candidates has rows without business_id or campaign_id")
-    return distinct_rows(raw, "auction_candidates").withColumn("predicted_ctr", nan_to_null("predicted_ctr"))
+    # Copies share a request, so hashing on request_id alone both deduplicates
+    # and leaves the rows where every per-request window needs them: one
+    # shuffle for deduplication and ranking together.
+    deduped = raw.repartition("request_id").dropDuplicates(["request_id", "cand_seq"])
+    return deduped.withColumn("predicted_ctr", nan_to_null("predicted_ctr"))
 
 
 def current_budgets(budget_updates: DataFrame) -> DataFrame:
