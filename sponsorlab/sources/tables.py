@@ -55,9 +55,11 @@ def load_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Auction candidates with a declared schema, ids required, NaN scores as null,
     replayed rows once. Non-positive scores are kept for later operators to drop."""
     raw = read_table(spark, root, "auction_candidates")
-    missing = raw.filter(F.col("business_id").isNull() | F.col("campaign_id").isNull()).limit(1).count()
-    if missing:
-        raise ValueError("auction_candidates has rows without business_id or campaign_id")
+    # The id check rides along the same scan: a row without ids fails the job
+    # when it is read, instead of costing a separate pass over the log.
+    missing = F.col("business_id").isNull() | F.col("campaign_id").isNull()
+    raw = raw.withColumn("business_id", F.when(missing, F.raise_error(
+        F.lit("auction_candidates has rows without business_id or campaign_id"))).otherwise(F.col("business_id")))
     # Copies share a request, so hashing on request_id alone both deduplicates
     # and leaves the rows where every per-request window needs them: one
     # shuffle for deduplication and ranking together.

@@ -118,3 +118,12 @@ def test_budgeted_ledger_matches_serial_replay(spark):
     got = {(r["request_id"], r["cand_seq"]): r["charged"] for r in clear_budgeted(df, bdf).collect()}
     want = _serial_ledger(rows, budgets)
     assert got == want
+
+
+def test_candidates_without_ids_fail(spark, tmp_path):
+    import pytest
+    from sponsorlab.sources.tables import load_candidates
+    rows = [(1, 1, None, "c1", 1.0, 0.1), (1, 2, "b", "c2", 1.0, 0.2)]
+    spark.createDataFrame(rows, CAND_SCHEMA).write.parquet(str(tmp_path / "auction_candidates.parquet"))
+    with pytest.raises(Exception, match="without business_id"):
+        load_candidates(spark, str(tmp_path)).collect()
