@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sponsorlab.operators import auction as A
 from sponsorlab.sources.tables import current_budgets, load_candidates, read_distinct, read_table
