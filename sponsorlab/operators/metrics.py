@@ -30,7 +30,7 @@ def auc(df: DataFrame, label: str = "click", score: str = "score", by: list[str]
     """Exact ROC AUC per group; null with a single class."""
     by = list(by or [])
     counts = score_counts(df, label, score, by)
-    cum = prefix_sums(counts, [score], ["__neg"], by)
+    cum = prefix_sums(counts, [score], ["__neg"], by, materialize=True)
     term = F.col("__pos") * ((F.col("cum___neg") - F.col("__neg")) + F.col("__neg") / F.lit(2.0))
     agg = cum.groupBy(*by).agg(F.sum(term).alias("__auc_u"), F.sum("__pos").alias("__auc_p"), F.sum("__neg").alias("__auc_n"))
     value = F.when((F.col("__auc_p") > 0) & (F.col("__auc_n") > 0),
@@ -41,7 +41,7 @@ def auc(df: DataFrame, label: str = "click", score: str = "score", by: list[str]
 def roc_curve(df: DataFrame, label: str = "click", score: str = "score") -> DataFrame:
     """TPR and FPR at every distinct threshold t (rows with score >= t)."""
     counts = score_counts(df, label, score).withColumn("__desc", -F.col(score))
-    cum = prefix_sums(counts, ["__desc"], ["__pos", "__neg"])
+    cum = prefix_sums(counts, ["__desc"], ["__pos", "__neg"], materialize=True)
     totals = counts.agg(F.sum("__pos").alias("P"), F.sum("__neg").alias("N"))
     j = cum.crossJoin(F.broadcast(totals))
     return j.select(F.col(score).alias("threshold"),

@@ -31,16 +31,23 @@ def _range_index(df: DataFrame, seg: list[str], fine: str, ranges: int, accuracy
 
 
 def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str] | None = None,
-                ranges: int = DEFAULT_RANGES, prefix: str = "cum_", tie: list[str] | None = None) -> DataFrame:
+                ranges: int = DEFAULT_RANGES, prefix: str = "cum_", tie: list[str] | None = None,
+                materialize: bool = False) -> DataFrame:
     """Inclusive running sums of ``values`` in ``order`` then ``tie`` within each ``by`` group.
 
     ``order[-1]`` must be numeric; ``by + order + tie`` must be unique per row.
     Leading order columns are coarse levels (their distinct combinations per
     group should be modest, e.g. positions or segments). ``tie`` columns only
     break ties of the last order column, so ties stay inside one range.
+
+    The input is read three times (cut points, range totals, windowed pass).
+    With ``materialize`` it is first written once as a reliable checkpoint, so
+    an expensive upstream (a fact-table scan and shuffle) is not repeated.
     """
     by = list(by or [])
     tie = list(tie or [])
+    if materialize:
+        df = df.checkpoint(eager=True)
     coarse, fine = list(order[:-1]), order[-1]
     seg = by + coarse
     ranged = _range_index(df, seg, fine, ranges)
@@ -75,7 +82,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] |
     by = list(by or [])
     spark = df.sparkSession
     vals = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("__n"))
-    cum = prefix_sums(vals, [col], ["__n"], by, prefix="__cum")
+    cum = prefix_sums(vals, [col], ["__n"], by, prefix="__cum", materialize=True)
     sizes = vals.groupBy(*by).agg(F.sum("__n").alias("__total"))
     targets = spark.createDataFrame([(float(p),) for p in probs], "prob double")
     t = sizes.crossJoin(F.broadcast(targets)).withColumn("__h", (F.col("__total") - 1) * F.col("prob"))
