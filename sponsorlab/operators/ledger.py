@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sponsorlab.session import ship_package
+from sponsorlab.session import checkpointed, ship_package
 from sponsorlab.operators import auction as A
 
 MAX_PASSES = 50
@@ -109,4 +109,4 @@ def _materialize(df: DataFrame, checkpoint) -> DataFrame:
     """Cut lineage between passes with a reliable checkpoint (or a caller's writer)."""
     if checkpoint is not None:
         return checkpoint(df)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)

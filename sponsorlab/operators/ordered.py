@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sponsorlab.session import checkpointed
+
 DEFAULT_RANGES = 64
 
 
@@ -47,7 +49,7 @@ def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str
     by = list(by or [])
     tie = list(tie or [])
     if materialize:
-        df = df.checkpoint(eager=True)
+        df = checkpointed(df)
     coarse, fine = list(order[:-1]), order[-1]
     seg = by + coarse
     ranged = _range_index(df, seg, fine, ranges)

@@ -82,3 +82,11 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(_PACKAGE_DIR), base_dir="sponsorlab")
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(conf_key, "true")
+
+
+def checkpointed(df):
+    """A reliable checkpoint of ``df`` in the session's shared checkpoint folder:
+    the data is written once and later plans start from it, surviving lost
+    executors (unlike a local checkpoint)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
