@@ -45,3 +45,23 @@ def test_notice_stream_restart_has_no_duplicates(spark, small_root):
     s2.finish(lambda: N.ingest_frame(s2))
     out = s2.result()
     assert out.count() == out.select("notice_id").distinct().count() == notices.select("notice_id").distinct().count()
+
+
+def test_budget_ledger_restart_equals_single_run(spark, small_root):
+    notices = read_table(spark, small_root, "win_notices")
+    budgets = N.budgets_of(spark, small_root)
+    whole = tempfile.mkdtemp(prefix="ledger-whole-")
+    notices.write.parquet(os.path.join(whole, "all"))
+    once = N.NoticeStream(spark, whole, tempfile.mkdtemp(prefix="ledger-once-"), glob="*.parquet", recursive=True)
+    expected = sorted(N.run_to_end(once, lambda: N.ledger_frame(once, budgets)).collect())
+
+    src = tempfile.mkdtemp(prefix="ledger-parts-")
+    cut = notices.selectExpr("percentile_approx(received_ts, 0.5)").collect()[0][0]
+    notices.filter(F.col("received_ts") < F.lit(cut)).write.parquet(os.path.join(src, "part-a"))
+    work = tempfile.mkdtemp(prefix="ledger-restart-")
+    first = N.NoticeStream(spark, src, work, glob="*.parquet", recursive=True)
+    first.run(N.ledger_frame(first, budgets))
+    notices.filter(F.col("received_ts") >= F.lit(cut)).write.parquet(os.path.join(src, "part-b"))
+    again = N.NoticeStream(spark, src, work, glob="*.parquet", recursive=True)
+    got = sorted(N.run_to_end(again, lambda: N.ledger_frame(again, budgets)).collect())
+    assert got == expected
