@@ -65,3 +65,25 @@ def test_budget_ledger_restart_equals_single_run(spark, small_root):
     again = N.NoticeStream(spark, src, work, glob="*.parquet", recursive=True)
     got = sorted(N.run_to_end(again, lambda: N.ledger_frame(again, budgets)).collect())
     assert got == expected
+
+
+def test_stream_pacing_restart_equals_single_run(spark, small_root):
+    notices = read_table(spark, small_root, "win_notices")
+    budgets = N.budgets_of(spark, small_root)
+    whole = tempfile.mkdtemp(prefix="pacing-whole-")
+    notices.write.parquet(os.path.join(whole, "all"))
+    once = N.NoticeStream(spark, whole, tempfile.mkdtemp(prefix="pacing-once-"), glob="*.parquet", recursive=True)
+    expected = sorted(N.run_to_end(once, lambda: N.pacing_frame(once, budgets)).collect())
+
+    src = tempfile.mkdtemp(prefix="pacing-parts-")
+    cut = notices.selectExpr("percentile_approx(received_ts, 0.5)").collect()[0][0]
+    notices.filter(F.col("received_ts") < F.lit(cut)).write.parquet(os.path.join(src, "part-a"))
+    work = tempfile.mkdtemp(prefix="pacing-restart-")
+    first = N.NoticeStream(spark, src, work, glob="*.parquet", recursive=True)
+    first.run(N.pacing_frame(first, budgets))
+    notices.filter(F.col("received_ts") >= F.lit(cut)).write.parquet(os.path.join(src, "part-b"))
+    again = N.NoticeStream(spark, src, work, glob="*.parquet", recursive=True)
+    got = sorted(N.run_to_end(again, lambda: N.pacing_frame(again, budgets)).collect())
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert g[:2] == e[:2] and all(abs(a - b) < 1e-9 for a, b in zip(g[2:], e[2:]))
