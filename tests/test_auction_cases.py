@@ -11,6 +11,7 @@ CAND_SCHEMA = "request_id long, cand_seq int, business_id string, campaign_id st
 
 
 def _five_bidders(spark):
+    # Made-up bidders for the test.
     rows = [(1, 1, "r1", "c1", 2.0, 0.10), (1, 2, "r2", "c2", 3.0, 0.20), (1, 3, "r3", "c3", 1.5, 0.30),
             (1, 4, "r4", "c4", 5.0, 0.05), (1, 5, "r5", "c5", 4.0, 0.15)]
     return spark.createDataFrame(rows, CAND_SCHEMA)
@@ -58,6 +59,7 @@ def test_empty_input_platform_metrics_are_zero(spark):
 
 
 def test_price_never_exceeds_bid_and_order_independent(spark):
+    # Made-up random auction log for the test.
     rng = random.Random(7)
     rows = []
     for req in range(300):
@@ -74,7 +76,7 @@ def test_price_never_exceeds_bid_and_order_independent(spark):
 
 
 def _serial_ledger(rows, budgets):
-    """Request-by-request reference: exhausted campaigns leave later auctions."""
+    """Request-by-request replay: exhausted campaigns leave later auctions."""
     balance = dict(budgets)
     charged = {}
     by_req = {}
@@ -104,6 +106,7 @@ def r_slots(rows):
 
 
 def test_budgeted_ledger_matches_serial_replay(spark):
+    # Made-up random auction log and budgets for the test.
     rng = random.Random(11)
     rows = []
     for req in range(150):
