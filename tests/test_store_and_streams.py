@@ -87,3 +87,15 @@ def test_stream_pacing_restart_equals_single_run(spark, small_root):
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
         assert g[:2] == e[:2] and all(abs(a - b) < 1e-9 for a, b in zip(g[2:], e[2:]))
+
+
+def test_json_lines_dumps_land_like_parquet(spark, small_root):
+    from sponsorlab.sources.ingest import ingest_restaurant_tables
+    dumps = tempfile.mkdtemp(prefix="dumps-")
+    for name in ("businesses", "reviews", "users"):
+        read_table(spark, small_root, name).write.json(os.path.join(dumps, f"{name}.json"))
+    from_json = ingest_restaurant_tables(spark, dumps, tempfile.mkdtemp(prefix="land-json-"), fmt="json")
+    from_parquet = ingest_restaurant_tables(spark, small_root, tempfile.mkdtemp(prefix="land-pq-"))
+    assert sorted(from_json.collect()) == sorted(from_parquet.collect())
+    with pytest.raises(FileNotFoundError):
+        ingest_restaurant_tables(spark, tempfile.mkdtemp(), tempfile.mkdtemp(), fmt="json")
