@@ -37,3 +37,17 @@ def test_split_tables_rerun_replaces(spark, small_root):
     assert first == second
     assert len(first) == imp.filter(F.col("split").isin("train", "val", "test") & F.col("click").isNotNull()) \
         .select("impression_id").distinct().count()
+
+
+def test_budget_table_is_order_and_batch_independent(spark, mid_root):
+    from sponsorlab.sources.budgets import BudgetTable
+    events = read_table(spark, mid_root, "budget_updates")
+    once = BudgetTable(os.path.join(tempfile.mkdtemp(prefix="budgets-"), "t"))
+    once.upsert(spark, events)
+    split = BudgetTable(os.path.join(tempfile.mkdtemp(prefix="budgets-"), "t"))
+    late = events.filter(F.col("update_id") % 3 == 0)
+    early = events.filter(F.col("update_id") % 3 != 0)
+    split.upsert(spark, late)
+    split.upsert(spark, early)
+    split.upsert(spark, events)
+    assert sorted(once.read(spark).collect()) == sorted(split.read(spark).collect())
