@@ -130,3 +130,15 @@ def test_candidates_without_ids_fail(spark, tmp_path):
     spark.createDataFrame(rows, CAND_SCHEMA).write.parquet(str(tmp_path / "auction_candidates.parquet"))
     with pytest.raises(Exception, match="without business_id"):
         load_candidates(spark, str(tmp_path)).collect()
+
+
+def test_ranking_independent_of_file_layout(spark, small_root):
+    import os
+    import tempfile
+    from sponsorlab.plans import auctions as AP
+    from sponsorlab.sources.tables import read_table
+    shuffled = tempfile.mkdtemp(prefix="shuffled-")
+    read_table(spark, small_root, "auction_candidates").repartition(7, F.rand(3)) \
+        .write.parquet(os.path.join(shuffled, "auction_candidates.parquet"))
+    for job in (AP.rank_ads, AP.gsp_prices, AP.clear_auctions):
+        assert sorted(job(spark, small_root).collect()) == sorted(job(spark, shuffled).collect())
