@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sponsorlab.llm import near_dedup, repetition, sharding, token_counts
+from sponsorlab.llm import decontamination, mixing, near_dedup, repetition, sharding, token_counts
 from sponsorlab.session import checkpointed
 from sponsorlab.sources.tables import read_table
 
@@ -52,3 +52,14 @@ def output_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.with_slots(rows).select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus
+    takes, with sources weighted 3, 1, 2 in turn and nothing taken over twice."""
+    return mixing.mix_sources(read_table(spark, root, "documents"), weights=[3, 1, 2], share=1.5, most_repeats=2)
+
+
+def benchmark_leak_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of the table ``benchmark`` that a document contains."""
+    return decontamination.benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
