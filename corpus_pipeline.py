@@ -4,15 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sponsorlab.llm import near_dedup, sharding
+from sponsorlab.llm import decontamination, mixing, near_dedup, sharding, toxicity
+from sponsorlab.llm.joins import without
 from sponsorlab.session import run_dir
 from sponsorlab.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that are toxic more likely than not."""
+    found = toxicity.severities(docs, read_table(spark, root, "labels"))
+    return without(docs, found.filter("toxic"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+    Rows without an id are kept."""
     groups = near_dedup.near_duplicates(docs, shingle_words=4, radius=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return without(docs, groups.filter("doc_id > component_id"))
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that contain a passage of the table ``benchmark``."""
+    return without(docs, decontamination.benchmark_leaks(docs, read_table(spark, root, "benchmark")))
+
+
+def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Repeat and cut documents until the sources have their target weights."""
+    return mixing.mixed_documents(docs, weights=[3, 1, 2], share=1.5, most_repeats=2)
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -21,7 +39,10 @@ def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("near duplicates", drop_near_duplicates),
+    ("decontamination", drop_leaks),
+    ("mixing", mix),
     ("sharding", shard),
 ]
 

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sponsorlab.llm import decontamination, mixing, near_dedup, repetition, sharding, token_counts
+from sponsorlab.llm import (
+    decontamination, language_id, mixing, near_dedup, repetition, sharding, token_counts, toxicity)
 from sponsorlab.session import checkpointed
 from sponsorlab.sources.tables import read_table
 
@@ -63,3 +64,17 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leak_report(spark: SparkSession, root: str) -> DataFrame:
     """Every passage of the table ``benchmark`` that a document contains."""
     return decontamination.benchmark_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def language_report(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from a model that a quarter of them, marked
+    ``held_out``, takes no part in."""
+    docs = read_table(spark, root, "documents")
+    held_out = language_id.held_out(F.col("doc_id"))
+    model = language_id.fit_languages(docs.filter(F.col("doc_id").isNotNull() & ~held_out))
+    return language_id.identify_languages(docs, model).withColumn("held_out", held_out)
+
+
+def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
+    """The expected severity of toxic language in every document."""
+    return toxicity.severities(read_table(spark, root, "documents"), read_table(spark, root, "labels"))

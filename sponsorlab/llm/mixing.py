@@ -32,6 +32,8 @@ SHARD_SLOTS = 16_384
 CHUNK_ROWS = 20_000
 #: Rounds of a permutation.
 ROUNDS = 12
+#: Columns that tell the rows of a mix apart, and those that describe them.
+DOCUMENT = ["place", "chunk", "number", "doc_id", "text_key", "size"]
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -111,25 +113,33 @@ def source_plan(docs: DataFrame, weights: list[int], share: float, most_repeats:
 
 def stream_positions(docs: DataFrame) -> DataFrame:
     """``docs`` with the position of each document's first word in the stream of
-    its source ``place``, as ``start``."""
+    its source ``place``, as ``start``. ``place``, ``chunk`` and ``number`` tell rows
+    apart, repeated ones too."""
     chunks = max(1, docs.count() // CHUNK_ROWS)
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
     earlier = Window.partitionBy("place").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = docs.groupBy("place", "chunk").agg(F.sum("size").alias("n")).select(
         "place", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("place", "chunk").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    return (docs.withColumn("start", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    order = Window.partitionBy("place", "chunk").orderBy("doc_id", "size", "text_key")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    return (docs.withColumns({"start": F.coalesce(F.sum("size").over(before), F.lit(0)),
+                              "number": F.row_number().over(order)})
             .join(offsets, ["place", "chunk"]).withColumn("start", F.col("start") + F.col("offset"))
-            .drop("chunk", "offset"))
+            .drop("offset"))
 
 
-def taken_passages(docs: DataFrame, weights: list[int], share: float, most_repeats: int) -> DataFrame:
-    """Every document's part of every block: ``doc_id, size``, its source's
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``size`` and ``text_key``, a hash of the text, of every row."""
+    return checkpointed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"),
+                                    word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key")))
+
+
+def taken_passages(sized: DataFrame, weights: list[int], share: float, most_repeats: int) -> DataFrame:
+    """Every document's part of every block, from ``document_sizes``: the columns
+    that tell documents apart, ``doc_id, text_key, size``, its source's
     ``source_size`` and ``target``, the words ``first`` to ``last`` (exclusive) of
     the document, how often the mix takes them, ``uses``, and the first output
     ``shard`` that does. A document without words has one empty part."""
-    sized = checkpointed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string"),
-                                     word_count(F.col("text")).alias("size")))
     sources = checkpointed(source_plan(sized, weights, share, most_repeats))
     known = sources.select("place", F.col("source").alias("name"), "source_size", "target")
     placed = stream_positions(sized.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name", "source"))
@@ -141,7 +151,7 @@ def taken_passages(docs: DataFrame, weights: list[int], share: float, most_repea
     first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0))
     last = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), F.col("size"))
     return parts.join(uses, ["place", "block"], "left").select(
-        "doc_id", "size", "place", "start", "source_size", "target", first.alias("first"), last.alias("last"),
+        *DOCUMENT, "source_size", "target", first.alias("first"), last.alias("last"),
         F.coalesce("uses", F.lit(0)).alias("uses"), "shard")
 
 
@@ -158,11 +168,11 @@ def mix_sources(docs: DataFrame, weights: list[int] = (3, 1, 2), share: float =
     source's total is within one block of its target, and no document is taken
     more than ``most_repeats`` times over. An empty table gives no rows.
     """
-    return (taken_passages(docs, list(weights), share, most_repeats)
-            .groupBy("doc_id", "size", "place", "start", "source_size", "target")
+    return (taken_passages(document_sizes(docs), list(weights), share, most_repeats)
+            .groupBy(*DOCUMENT, "source_size", "target")
             .agg(F.sum((F.col("last") - F.col("first")) * F.col("uses")).cast("long").alias("taken"),
                  F.min(F.when(F.col("last") > F.col("first"), F.col("shard"))).alias("first_shard"))
-            .drop("place", "start"))
+            .drop("place", "chunk", "number", "text_key"))
 
 
 def mixed_documents(docs: DataFrame, weights: list[int] = (3, 1, 2), share: float = 1.5,
@@ -172,19 +182,31 @@ def mixed_documents(docs: DataFrame, weights: list[int] = (3, 1, 2), share: floa
     A document appears once for each pass over its source that takes any of its
     words. Where the pass takes all, its text is unchanged; otherwise it is the
     words taken, in order, with single spaces between them. ``n_chars``, if there
-    is one, follows the text. Expects doc_ids that don't repeat.
+    is one, follows the text. Null and blank texts have no words to take. Rows that
+    repeat both doc_id and text are mixed each on their own; where their other
+    columns differ, one row's values stand for all. An empty table stays empty.
     """
-    passages = taken_passages(docs, list(weights), share, most_repeats).filter("uses > 0 AND last > first")
+    sized = document_sizes(docs)
+    own_key = {"own_id": F.col("doc_id").cast("long"), "own_key": F.xxhash64("text")}
+    keyed = docs.withColumns(own_key)
+    repeated = checkpointed(sized.groupBy("doc_id", "text_key").count().filter("count > 1")
+                            .select(F.col("doc_id").alias("again_id"), F.col("text_key").alias("again_key")))
+    if repeated.count():
+        again = F.col("own_id").eqNullSafe(F.col("again_id")) & (F.col("own_key") == F.col("again_key"))
+        keyed = keyed.join(repeated, again, "left_anti").unionByName(
+            keyed.join(repeated, again, "left_semi").dropDuplicates(["own_id", "own_key"]))
+    passages = taken_passages(sized, list(weights), share, most_repeats).filter("uses > 0 AND last > first")
     passes = (passages.withColumn("turn", F.explode(F.sequence(F.lit(1).cast("long"), F.col("uses"))))
-              .groupBy("doc_id", "size", "turn")
+              .groupBy(*DOCUMENT, "turn")
               .agg(F.sum(F.col("last") - F.col("first")).alias("words"),
                    F.sort_array(F.collect_list(F.struct("first", "last"))).alias("parts"))
-              .select(F.col("doc_id").alias("mixed_id"), "parts", (F.col("words") == F.col("size")).alias("whole")))
+              .select(F.col("doc_id").alias("mixed_id"), F.col("text_key").alias("mixed_key"), "parts", (F.col("words") == F.col("size")).alias("whole")))
     words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
         "all_words", (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int")))), " ")
-    joined = docs.join(passes, docs["doc_id"] == passes["mixed_id"]).withColumn(
+    joined = keyed.join(passes, F.col("own_id").eqNullSafe(F.col("mixed_id")) & (
+        F.col("own_key") == F.col("mixed_key"))).withColumn(
         "all_words", F.when(~F.col("whole"), words))
     text = F.when(F.col("whole"), F.col("text")).otherwise(cut)
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+    return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
