@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlab.llm import (
-    decontamination, language_id, mixing, near_dedup, repetition, sharding, token_counts, toxicity)
+    decontamination, language_id, language_model, mixing, near_dedup, packing, repetition, sharding, token_counts,
+    toxicity)
 from sponsorlab.session import checkpointed
 from sponsorlab.sources.tables import read_table
 
@@ -30,12 +31,15 @@ def repetition_report(spark: SparkSession, root: str) -> DataFrame:
     return repetition.repetition_coverage(read_table(spark, root, "documents"))
 
 
+def default_tokenizer() -> str:
+    """``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def token_budget_report(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
     """Tokens of every document, whether it exceeds a training sequence, and how
-    many bytes of it fit into one. The tokenizer defaults to ``word_bpe_49k.json``
-    in the folder that the environment variable TOKENIZER_DIR names."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts = token_counts.prefix_token_counts(read_table(spark, root, "documents"), path)
+    many bytes of it fit into one."""
+    counts = token_counts.prefix_token_counts(read_table(spark, root, "documents"), tokenizer_path or default_tokenizer())
     return counts.select("doc_id", "n_bytes", token_counts.total_tokens().alias("n_tokens"),
                          token_counts.bytes_within(CONTEXT_TOKENS).alias("bytes_within_limit")).withColumn(
         "over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
@@ -78,3 +82,14 @@ def language_report(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
     """The expected severity of toxic language in every document."""
     return toxicity.severities(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def fluency_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well three-word statistics of the whole corpus predict every document."""
+    return language_model.backoff_scores(read_table(spark, root, "documents"), order=3)
+
+
+def training_sequences(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents as packed token ids, in sequences of ``CONTEXT_TOKENS``."""
+    return packing.packed_sequences(
+        read_table(spark, root, "documents"), tokenizer_path or default_tokenizer(), CONTEXT_TOKENS)
