@@ -10,8 +10,11 @@ stems that longer words begin with. A feature's value grows with the logarithm o
 its count. Words are looked up once per block of text, so that scoring costs
 little more than splitting the text.
 
+Only features that toxic texts have more often get a weight, so a text without any
+of them is harmless, however short it is.
+
 The labels of a training table tell only toxic texts from others. Toxic ones are
-graded by how dense their tell-tale features are: 1 up to the median, else 2.
+graded by how much of these features they have: 1 up to the median, else 2.
 """
 
 from __future__ import annotations
@@ -137,23 +140,25 @@ def fit_severity(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -
     toxic, other = F.sum("toxic"), F.sum(1 - F.col("toxic"))
     lift = F.log((toxic + 0.5) / (sizes[1] + 1)) - F.log((other + 0.5) / (sizes[0] + 1))
     telling = (counts.groupBy("feature").agg(lift.alias("lift"), F.count("*").alias("texts"))
-               .filter(F.col("texts") >= LEAST_TEXTS)
-               .orderBy(F.desc(F.abs("lift") * F.sqrt("texts")), "feature").limit(KEPT_FEATURES).toPandas()
+               .filter((F.col("texts") >= LEAST_TEXTS) & (F.col("lift") > 0))
+               .orderBy(F.desc(F.col("lift") * F.sqrt("texts")), "feature").limit(KEPT_FEATURES).toPandas()
                .sort_values("feature"))
-    kept, lift = telling["feature"].to_numpy(), telling["lift"].to_numpy()
+    kept = telling["feature"].to_numpy()
+    if not len(kept):
+        return None
     sample = counts.join(F.broadcast(docs.sparkSession.createDataFrame(
         [(int(f), i) for i, f in enumerate(kept)], "feature long, place int")), "feature")
     sample = sample.groupBy("doc_id", "toxic").agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("found"))
     sample = sample.select("doc_id", "toxic", F.col("found.place").alias("place"), F.col("found.n").alias("n"))
     table = sample.toPandas().sort_values("doc_id")
-    if table["toxic"].nunique() < 2:
-        return None
     rows = np.repeat(np.arange(len(table)), table["place"].map(len))
     features = np.concatenate(table["place"].to_list()).astype(np.int64)
     values = np.log2(1 + np.concatenate(table["n"].to_list()))
-    is_toxic = table["toxic"].to_numpy()
-    density = np.bincount(rows, values * (lift[features] > 1), len(table)) / np.bincount(rows, values, len(table))
-    severe = density > np.median(density[is_toxic == 1])
+    # Texts without any of the features are examples as well.
+    without = [np.full(sizes[k] - int((table["toxic"] == k).sum()), k) for k in (0, 1)]
+    is_toxic = np.concatenate((table["toxic"].to_numpy(), *without))
+    amount = np.bincount(rows, values, len(is_toxic))
+    severe = amount > np.median(amount[is_toxic == 1])
     weights, thresholds = fit_ordinal(rows, features, values, is_toxic * (1 + severe), len(kept))
     return SeverityModel(kept, weights, thresholds)
 
