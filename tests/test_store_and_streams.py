@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from sponsorlab.plans import streams
 from sponsorlab.operators.feature_store import FeatureStore
 from sponsorlab.sources.tables import read_table
 from sponsorlab.streaming import notices as N
@@ -99,3 +100,11 @@ def test_json_lines_dumps_land_like_parquet(spark, small_root):
     assert sorted(from_json.collect()) == sorted(from_parquet.collect())
     with pytest.raises(FileNotFoundError):
         ingest_restaurant_tables(spark, tempfile.mkdtemp(), tempfile.mkdtemp(), fmt="json")
+
+
+def test_ingest_reads_a_folder_of_part_files(spark, small_root, tmp_path):
+    notices = spark.read.parquet(f"{small_root}/win_notices.parquet")
+    notices.repartition(3).write.parquet(f"{tmp_path}/win_notices.parquet")
+    expected = notices.select("notice_id").distinct().count()
+    for root in (small_root, str(tmp_path)):
+        assert streams.win_notice_ingest(spark, root).count() == expected > 0
