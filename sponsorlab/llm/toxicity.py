@@ -10,8 +10,9 @@ stems that longer words begin with. A feature's value grows with the logarithm o
 its count. Words are looked up once per block of text, so that scoring costs
 little more than splitting the text.
 
-Only features that toxic texts have more often get a weight, so a text without any
-of them is harmless, however short it is.
+Only features that toxic texts have more often get a weight, and the lowest
+threshold is at least the log odds of a harmless text: one without any of these
+features, however short, is no likelier toxic than texts are on average.
 
 The labels of a training table tell only toxic texts from others. Toxic ones are
 graded by how much of these features they have: 1 up to the median, else 2.
@@ -90,10 +91,10 @@ def feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_ordinal(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.ndarray,
-                n_features: int, penalty: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+                n_features: int, penalty: float = 1e-4, floor: float = -np.inf) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of a cumulative-link model, by Adam over
     all rows. Row ``rows[i]`` has ``values[i]`` at ``features[i]``; grades are 0 to
-    their largest, each of which has a row at least."""
+    their largest, each of which has a row at least. No threshold is below ``floor``."""
     top = int(grades.max())
     shares = np.array([(grades > k).mean() for k in range(top)])
     parameters = np.concatenate((np.zeros(n_features), np.log((1 - shares) / shares)))
@@ -114,7 +115,7 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, values: np.ndarray, grad
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         parameters = parameters - 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-        parameters[n_features:] = np.maximum.accumulate(parameters[n_features:])
+        parameters[n_features:] = np.maximum.accumulate(np.maximum(parameters[n_features:], floor))
     return parameters[:n_features], parameters[n_features:]
 
 
@@ -159,7 +160,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -
     is_toxic = np.concatenate((table["toxic"].to_numpy(), *without))
     amount = np.bincount(rows, values, len(is_toxic))
     severe = amount > np.median(amount[is_toxic == 1])
-    weights, thresholds = fit_ordinal(rows, features, values, is_toxic * (1 + severe), len(kept))
+    weights, thresholds = fit_ordinal(rows, features, values, is_toxic * (1 + severe), len(kept),
+                                      floor=np.log(sizes[0] / sizes[1]))
     return SeverityModel(kept, weights, thresholds)
 
 
