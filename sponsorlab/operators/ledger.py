@@ -5,10 +5,10 @@ every later auction, which changes its neighbours' ranks and prices there.
 Instead of replaying requests one by one, the log is cleared in bulk, each
 budgeted campaign's wins are scanned in request order in parallel (an ordered
 scan per campaign, streaming through Arrow batches with the balance carried
-across batches), and the earliest request at which the set of exhausted
-campaigns changes is fixed. Every pass fixes a longer prefix of the log;
-almost always a single pass suffices, because a balance only reaches exactly
-0 when a price matches it exactly.
+across batches), and the requests at which campaigns run out are the cutoffs of
+the next pass, until they stay the same. Every pass settles one more of them at
+least, in request order, so the passes end; almost always one suffices, because
+a balance only reaches exactly 0 when a price matches it exactly.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import types as T
 from sponsorlab.session import checkpointed, ship_package
 from sponsorlab.operators import auction as A
 
-MAX_PASSES = 50
-
 SCAN_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("cand_seq", T.IntegerType()),
     T.StructField("campaign_id", T.StringType()), T.StructField("charged", T.BooleanType()),
@@ -73,7 +71,7 @@ def _cleared(cands: DataFrame, exclusions: DataFrame, slots: Column) -> DataFram
     return A.price_ranked(A.rank_ads(live), slots=slots)
 
 
-def clear_budgeted(cands: DataFrame, budgets: DataFrame, checkpoint=None, max_passes: int = MAX_PASSES) -> DataFrame:
+def clear_budgeted(cands: DataFrame, budgets: DataFrame, checkpoint=None) -> DataFrame:
     """Ledger of every win: charged flag and balance after (null when unlimited).
 
     ``cands`` holds deduplicated candidates with n_slots; ``budgets`` the
@@ -84,7 +82,7 @@ def clear_budgeted(cands: DataFrame, budgets: DataFrame, checkpoint=None, max_pa
     exclusions = b.filter(F.col("budget") <= 0).select("campaign_id", F.lit(-1).cast("bigint").alias("cutoff"))
     exclusions = _materialize(exclusions, checkpoint)
     slots = F.col("n_slots")
-    for _ in range(max_passes):
+    while True:
         wins = _cleared(cands, exclusions, slots).join(b, "campaign_id", "left")
         budgeted = wins.filter(F.col("budget").isNotNull())
         scan = ordered_balance_scan(budgeted)
@@ -93,16 +91,13 @@ def clear_budgeted(cands: DataFrame, budgets: DataFrame, checkpoint=None, max_pa
                 .groupBy("campaign_id").agg(F.min("request_id").alias("cutoff")))
         zero = zero.unionByName(exclusions.filter(F.col("cutoff") < 0))
         z, e = zero.alias("z"), exclusions.alias("e")
-        diff = (z.join(e, F.col("z.campaign_id") == F.col("e.campaign_id"), "full_outer")
-                .filter(~F.col("z.cutoff").eqNullSafe(F.col("e.cutoff")))
-                .agg(F.min(F.least(F.col("z.cutoff"), F.col("e.cutoff"))).alias("r0")))
-        r0 = diff.collect()[0]["r0"]
-        if r0 is None:
+        moved = (z.join(e, F.col("z.campaign_id") == F.col("e.campaign_id"), "full_outer")
+                 .filter(~F.col("z.cutoff").eqNullSafe(F.col("e.cutoff"))))
+        if moved.isEmpty():
             ledger = wins.join(scan.select("request_id", "cand_seq", "charged", "balance_after"),
                                ["request_id", "cand_seq"], "left")
             return ledger.withColumn("charged", F.coalesce(F.col("charged"), F.col("budget").isNull()))
-        exclusions = _materialize(zero.filter(F.col("cutoff") <= F.lit(r0)), checkpoint)
-    raise RuntimeError(f"budgeted clearing did not settle within {max_passes} passes")
+        exclusions = _materialize(zero, checkpoint)
 
 
 def _materialize(df: DataFrame, checkpoint) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sponsorlab.operators import auction as A
@@ -10,25 +11,22 @@ from sponsorlab.operators.ledger import clear_budgeted
 CAND_SCHEMA = "request_id long, cand_seq int, business_id string, campaign_id string, bid double, predicted_ctr double"
 
 
-def _five_bidders(spark):
-    # Made-up bidders for the test.
-    rows = [(1, 1, "r1", "c1", 2.0, 0.10), (1, 2, "r2", "c2", 3.0, 0.20), (1, 3, "r3", "c3", 1.5, 0.30),
-            (1, 4, "r4", "c4", 5.0, 0.05), (1, 5, "r5", "c5", 4.0, 0.15)]
+def _restaurants(spark):
+    # Expected values per impression: noodles 0.48, grill 0.36, bakery 0.30, sushi 0.12.
+    rows = [(7, 1, "bakery", "c1", 1.2, 0.25), (7, 2, "noodles", "c2", 6.0, 0.08), (7, 3, "grill", "c3", 0.9, 0.40),
+            (7, 4, "sushi", "c4", 2.4, 0.05)]
     return spark.createDataFrame(rows, CAND_SCHEMA)
 
 
-def test_five_bidders_order_and_prices(spark):
-    out = {r["business_id"]: r for r in A.gsp_prices(_five_bidders(spark)).collect()}
-    assert [b for b, _ in sorted(out.items(), key=lambda kv: kv[1]["position"])] == ["r2", "r5", "r3", "r4", "r1"]
-    expected = {"r2": 3.00, "r5": 3.01, "r3": 0.843333, "r4": 4.01, "r1": 0.10}
-    for b, p in expected.items():
-        assert abs(out[b]["price"] - p) < 1e-6
+def test_every_ad_pays_just_enough_to_keep_its_place(spark):
+    out = A.gsp_prices(_restaurants(spark)).orderBy("position").collect()
+    assert [r["business_id"] for r in out] == ["noodles", "grill", "bakery", "sushi"]
+    assert [r["price"] for r in out] == pytest.approx([4.51, 0.76, 0.49, 0.10])
 
 
-def test_three_slots_last_kept_pays_reserve(spark):
-    out = {r["business_id"]: r["price"] for r in A.clear_auctions(_five_bidders(spark), 3).collect()}
-    assert set(out) == {"r2", "r5", "r3"}
-    assert abs(out["r3"] - 0.10) < 1e-12
+def test_last_of_three_slots_pays_the_reserve(spark):
+    out = A.clear_auctions(_restaurants(spark), 3).orderBy("position").collect()
+    assert [(r["business_id"], round(r["price"], 6)) for r in out] == [("noodles", 4.51), ("grill", 0.76), ("bakery", 0.10)]
 
 
 def test_non_positive_and_missing_ctr_dropped(spark):
@@ -112,7 +110,6 @@ def test_budgeted_ledger_matches_serial_replay(spark):
     for req in range(150):
         slots = rng.randint(1, 3)
         for seq in range(1, rng.randint(1, 6) + 1):
-            # Prices of exactly 0.25 make some balances hit zero exactly.
             bid = rng.choice([0.25, 0.5, 1.0, rng.uniform(0.2, 3)])
             rows.append((req, seq, f"b{seq}", f"c{rng.randint(1, 6)}", bid, rng.choice([0.05, 0.1, 0.2, 0.3]), slots))
     budgets = {"c1": 1.0, "c2": 0.0, "c3": 2.5, "c4": 0.75}
@@ -123,8 +120,19 @@ def test_budgeted_ledger_matches_serial_replay(spark):
     assert got == want
 
 
+def test_many_campaigns_that_spend_their_budget_exactly(spark):
+    # Every winner pays its bid of 1/16; after two wins the next of its group takes over.
+    rows = [(20 * turn + group, seq, f"b{seq}", f"c{group}-{seq}", 0.0625, 0.1 * seq, 1)
+            for turn in range(8) for group in range(20) for seq in (1, 2, 3)]
+    budgets = {r[3]: 0.125 for r in rows}
+    df = spark.createDataFrame(rows, CAND_SCHEMA + ", n_slots int")
+    bdf = spark.createDataFrame(list(budgets.items()), "campaign_id string, budget double")
+    ledger = clear_budgeted(df, bdf).collect()
+    assert {(r["request_id"], r["cand_seq"]): r["charged"] for r in ledger} == _serial_ledger(rows, budgets)
+    assert sum(r["balance_after"] == 0 for r in ledger) == len(budgets) == 60
+
+
 def test_candidates_without_ids_fail(spark, tmp_path):
-    import pytest
     from sponsorlab.sources.tables import load_candidates
     rows = [(1, 1, None, "c1", 1.0, 0.1), (1, 2, "b", "c2", 1.0, 0.2)]
     spark.createDataFrame(rows, CAND_SCHEMA).write.parquet(str(tmp_path / "auction_candidates.parquet"))
