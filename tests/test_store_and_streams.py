@@ -108,3 +108,19 @@ def test_ingest_reads_a_folder_of_part_files(spark, small_root, tmp_path):
     expected = notices.select("notice_id").distinct().count()
     for root in (small_root, str(tmp_path)):
         assert streams.win_notice_ingest(spark, root).count() == expected > 0
+
+
+def test_ingest_goes_on_with_notices_that_come_after_a_run(spark, small_root, tmp_path):
+    notices = read_table(spark, small_root, "win_notices").orderBy("received_ts", "notice_id").toPandas()
+    half, table = len(notices) // 2, str(tmp_path / "win_notices.parquet")
+    schema = read_table(spark, small_root, "win_notices").schema
+    for part in (notices[:half], notices[half:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(table)
+        found = streams.win_notice_ingest(spark, str(tmp_path), work_dir=str(tmp_path / "work"))
+    assert found.count() == found.select("notice_id").distinct().count() == notices["notice_id"].nunique()
+
+
+def test_a_finished_stream_refuses_to_go_on(spark, small_root, tmp_path):
+    streams.hourly_campaign_spend(spark, small_root, work_dir=str(tmp_path))
+    with pytest.raises(RuntimeError, match="finished"):
+        streams.hourly_campaign_spend(spark, small_root, work_dir=str(tmp_path))
