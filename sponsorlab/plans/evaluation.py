@@ -11,7 +11,7 @@ from sponsorlab.functions.numeric import clipped_logit, sigmoid
 from sponsorlab.operators import calibration as C
 from sponsorlab.operators import metrics as M
 from sponsorlab.operators import scoring as S
-from sponsorlab.session import run_dir
+from sponsorlab.session import checkpointed, run_dir
 from sponsorlab.sources.files import write_json
 from sponsorlab.sources.tables import load_candidates, read_distinct
 
@@ -20,8 +20,12 @@ def _impressions(spark, root):
     return read_distinct(spark, root, "impressions")
 
 
+def _split(spark, root, name):
+    return read_distinct(spark, root, "impressions", where=F.col("split") == name)
+
+
 def _test(spark, root):
-    return _impressions(spark, root).filter(F.col("split") == "test")
+    return _split(spark, root, "test")
 
 
 def evaluation_report(df: DataFrame, label: str = "click", score: str = "score",
@@ -29,7 +33,7 @@ def evaluation_report(df: DataFrame, label: str = "click", score: str = "score",
                       auc_min_rows: int = 10, ece_min_rows: int = 50, k: int = 10) -> DataFrame:
     """Long table (metric, segment_col, segment, value): AUC, log loss, ECE,
     NDCG@k, then per-segment AUC and ECE of the most frequent values."""
-    df = df.cache()
+    df = checkpointed(df.select(label, score, *(c for c in segment_cols if c in df.columns)))
     none = F.lit(None).cast("string")
     glob = (M.auc(df, label, score).select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
             .unionByName(M.log_loss(df, label, score).select(F.lit("log_loss").alias("metric"),
@@ -90,7 +94,7 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
 def grouped_ndcg(spark: SparkSession, root: str) -> DataFrame:
     """NDCG@10 of the logged score per user, plus the unweighted mean."""
     t = _test(spark, root).filter(F.col("user_id").isNotNull())
-    per = M.grouped_ndcg(t, "user_id", "click", "y_prob").cache()
+    per = checkpointed(M.grouped_ndcg(t, "user_id", "click", "y_prob"))
     mean = per.agg(F.coalesce(F.avg("ndcg"), F.lit(0.0)).alias("ndcg")).select(
         F.lit("__mean__").alias("user_id"), F.lit(None).cast("bigint").alias("rows"), "ndcg")
     return per.unionByName(mean)
@@ -115,10 +119,9 @@ def _slice_stats(df: DataFrame, kind: str, slice_col: str) -> DataFrame:
 def error_slices(spark: SparkSession, root: str) -> DataFrame:
     """Test AUC for the five most frequent training cuisines against the rest,
     and per ad position."""
-    imp = _impressions(spark, root).cache()
-    top5 = M.top_values(imp.filter(F.col("split") == "train"), "campaign_cuisine", 5).select(
+    top5 = M.top_values(_split(spark, root, "train"), "campaign_cuisine", 5).select(
         "campaign_cuisine", F.lit(True).alias("__top"))
-    test = imp.filter(F.col("split") == "test").join(F.broadcast(top5), "campaign_cuisine", "left")
+    test = _split(spark, root, "test").join(F.broadcast(top5), "campaign_cuisine", "left")
     test = (test.withColumn("cuisine_slice", F.when(F.col("__top"), F.lit("top5")).otherwise(F.lit("rest")))
             .withColumn("position_slice", F.col("ad_position").cast("string")))
     return _slice_stats(test, "cuisine", "cuisine_slice").unionByName(_slice_stats(test, "position", "position_slice"))
@@ -178,13 +181,12 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
 def auc_gain_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """AUC of the fixed-weight scorer minus the logged score's, by user-activity
     tertile and by the ten most frequent test cuisines."""
-    imp = _impressions(spark, root)
-    activity = imp.filter((F.col("split") == "train") & F.col("user_id").isNotNull()) \
+    activity = _split(spark, root, "train").filter(F.col("user_id").isNotNull()) \
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("activity"))
-    t = imp.filter(F.col("split") == "test")
+    t = _split(spark, root, "test")
     scored = _scored(spark, root, t).select("impression_id", "user_id", "campaign_cuisine", "click", "y_prob",
                                             F.col("score").alias("fm"))
-    scored = scored.join(activity, "user_id", "left").withColumn("activity", F.coalesce("activity", F.lit(0))).cache()
+    scored = checkpointed(scored.join(activity, "user_id", "left").withColumn("activity", F.coalesce("activity", F.lit(0))))
     tert = M.rank_quantile(scored, ["activity", "impression_id"], 3, "tertile") \
         .withColumn("kind", F.lit("activity")).withColumn("segment", F.col("tertile").cast("string"))
     top = M.top_values(scored, "campaign_cuisine", 10)
@@ -234,9 +236,8 @@ def feature_strength(spark: SparkSession, root: str) -> DataFrame:
 def calibration_report(spark: SparkSession, root: str) -> DataFrame:
     """Platt scaling fitted on val; test ECE before and after and the gain.
     Writes the calibrator parameters and both reliability tables."""
-    imp = _impressions(spark, root).cache()
-    a, b = C.platt_fit(imp.filter(F.col("split") == "val"), "click", "y_prob")
-    test = imp.filter(F.col("split") == "test").withColumn("calibrated", C.platt_apply("y_prob", a, b))
+    a, b = C.platt_fit(_split(spark, root, "val"), "click", "y_prob")
+    test = _split(spark, root, "test").withColumn("calibrated", C.platt_apply("y_prob", a, b))
     out = run_dir(spark, "calibration_report")
     write_json(spark, os.path.join(out, "platt.json"), {"a": a, "b": b, "clip": C.PLATT_CLIP})
     rel = (M.reliability(test, "click", "y_prob").withColumn("score_name", F.lit("raw"))
@@ -252,9 +253,8 @@ def calibration_report(spark: SparkSession, root: str) -> DataFrame:
 
 def lsq_calibrate(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares logit calibration fitted on val and applied to test."""
-    imp = _impressions(spark, root)
-    fit = C.lsq_fit(imp.filter(F.col("split") == "val"), "click", "y_prob")
-    test = imp.filter(F.col("split") == "test").crossJoin(F.broadcast(fit))
+    fit = C.lsq_fit(_split(spark, root, "val"), "click", "y_prob")
+    test = _split(spark, root, "test").crossJoin(F.broadcast(fit))
     test = test.withColumn("calibrated", sigmoid(F.col("slope") * clipped_logit("y_prob", C.LSQ_CLIP) + F.col("intercept")))
     raw = M.ece(test, "click", "y_prob", name="ece_raw")
     cal = M.ece(test, "click", "calibrated", name="ece_calibrated")

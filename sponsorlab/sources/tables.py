@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlab.sources.files import path_exists
@@ -20,7 +20,6 @@ def table_path(root: str, name: str) -> str:
 
 
 
-
 def read_table(spark: SparkSession, root: str, name: str, declared: bool = True) -> DataFrame:
     """Read one table; a missing path is an error, never an empty result."""
     path = table_path(root, name)
@@ -41,8 +40,11 @@ def distinct_rows(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(ROW_KEYS[name])
 
 
-def read_distinct(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return distinct_rows(read_table(spark, root, name), name)
+def read_distinct(spark: SparkSession, root: str, name: str, where: Column | None = None) -> DataFrame:
+    """The table without replayed copies. Copies are equal in every column, so
+    ``where`` applies to the scan, before anything is shuffled."""
+    rows = read_table(spark, root, name)
+    return distinct_rows(rows if where is None else rows.filter(where), name)
 
 
 def nan_to_null(col):
