@@ -28,8 +28,10 @@ from sponsorlab.session import checkpointed
 #: Words of a block, and blocks of an output shard.
 BLOCK_WORDS = 64
 SHARD_SLOTS = 16_384
+#: Tasks that deal the slots, at most.
+DEALING_TASKS = 50_000
 #: Documents whose running total one task computes.
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 4_000
 #: Rounds of a permutation.
 ROUNDS = 12
 #: Columns that tell the rows of a mix apart, and those that describe them.
@@ -85,9 +87,11 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 def mix_slots(sources: DataFrame) -> DataFrame:
     """All slots of the mix: output ``shard``, ``slot``, source ``place`` and ``block``."""
+    # With a number given, Spark doesn't merge the pieces, small as they are, into one task.
+    all_slots = sources.agg(F.max("all_slots")).first()[0] or 0
     pieces = F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD_SLOTS))
     pieces = (sources.filter("slots > 0").select("*", F.explode(pieces).alias("piece"))
-              .repartition("place", "piece"))
+              .repartition(min(all_slots // SHARD_SLOTS + 1, DEALING_TASKS)))
     first = F.col("piece") * SHARD_SLOTS
     drawn = pieces.select("*", F.explode(F.sequence(
         first, F.least(first + SHARD_SLOTS, F.col("slots")) - 1)).alias("draw"))
