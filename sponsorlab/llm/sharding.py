@@ -28,7 +28,7 @@ STEP_BITS = 12
 #: Most ranges that a step sends to Spark's driver.
 STEP_RANGES = 200_000
 #: Documents that one task numbers within their shard.
-NUMBERING_ROWS = 50_000
+NUMBERING_ROWS = 5_000
 
 
 @dataclass(frozen=True)
