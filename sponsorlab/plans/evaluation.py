@@ -33,7 +33,8 @@ def evaluation_report(df: DataFrame, label: str = "click", score: str = "score",
                       auc_min_rows: int = 10, ece_min_rows: int = 50, k: int = 10) -> DataFrame:
     """Long table (metric, segment_col, segment, value): AUC, log loss, ECE,
     NDCG@k, then per-segment AUC and ECE of the most frequent values."""
-    df = checkpointed(df.select(label, score, *(c for c in segment_cols if c in df.columns)))
+    # The impression id breaks ties between equal scores.
+    df = checkpointed(df.select("impression_id", label, score, *(c for c in segment_cols if c in df.columns)))
     none = F.lit(None).cast("string")
     glob = (M.auc(df, label, score).select(F.lit("auc").alias("metric"), F.col("auc").alias("value"))
             .unionByName(M.log_loss(df, label, score).select(F.lit("log_loss").alias("metric"),
