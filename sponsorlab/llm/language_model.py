@@ -1,13 +1,12 @@
 """Language-model scores with stupid backoff, as joins and sums.
 
 The score of a word after its context is the share of the context's occurrences
-that go on with the word. If the whole run of words occurs only once in the
-corpus, the text itself is its only evidence: the context loses its first word
-and the score is multiplied by ``BACKOFF``.
+that go on with the word. If the whole run of words doesn't occur in the corpus, the
+context loses its first word and the score is multiplied by ``BACKOFF``.
 
-A run that is frequent enough has only parts that are, too. A word's log score is
+A run that occurs has only parts that do, too. A word's log score is
 therefore a sum with one term per run that ends at the word: the log share of
-the word alone, and for each longer frequent run what it changes. Each term
+the word alone, and for each longer run that occurs what it changes. Each term
 depends on the run only, so one join of the exploded runs with one table, both
 partitioned by the run's hash, and one sum per document give the scores.
 """
@@ -29,7 +28,6 @@ from sponsorlab.llm.wordblocks import Words, mix64, split_words, text_blocks
 from sponsorlab.session import checkpointed, ship_package
 
 BACKOFF = 0.4
-LEAST_COUNT = 2
 
 
 def word_runs(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -76,12 +74,11 @@ def run_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Re
 
 def run_terms(docs: DataFrame, order: int) -> DataFrame:
     """``run`` and ``term``, what each occurrence adds to the log score of its last
-    word, for single words and all frequent runs of ``docs``."""
+    word, for all runs of ``docs``."""
     counted = docs.select("text").mapInArrow(
         partial(count_batches, order=order), "run long, length int, context long, ending long, n long")
     counts = checkpointed(counted.groupBy("run", "length").agg(
-        F.max("context").alias("context"), F.max("ending").alias("ending"), F.sum("n").alias("n"))
-        .filter((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT)))
+        F.max("context").alias("context"), F.max("ending").alias("ending"), F.sum("n").alias("n")))
     words = counts.filter("length = 1").agg(F.sum("n")).first()[0] or 1
     single = counts.filter("length = 1").select("run", "length", "ending", F.log(F.col("n") / words).alias("share"))
     contexts = counts.select(F.col("run").alias("context"), (F.col("length") + 1).alias("length"), F.col("n").alias("of"))
@@ -99,8 +96,9 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame | None = None, order: int
     """One row per ``doc_id``: ``n_words``, the sum of its words' natural log scores
     ``log_score`` and their mean ``mean_log_score``.
 
-    Counts come from all of ``corpus``, by default ``docs`` itself. If it is another
-    table, words it lacks add nothing but the backoff. Only ``doc_id`` and ``text``
+    Counts come from all of ``corpus``, by default ``docs`` itself, where every run
+    occurs and no score backs off. If it is another table, words it lacks add
+    nothing but the backoff. Only ``doc_id`` and ``text``
     are read. Null and blank texts have no words, sum 0 and mean null. Rows with the
     same doc_id are scored as one document, null ids too. An empty table gives none.
     """
@@ -109,7 +107,7 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame | None = None, order: int
     exploded = rows.mapInArrow(partial(run_batches, order=order), "doc_id long, run long, n long")
     found = exploded.join(run_terms(docs if corpus is None else corpus, order), "run").select(
         "doc_id", F.lit(0).cast("long").alias("n_words"), (F.col("n") * F.col("term")).alias("log_score"))
-    # Without any frequent run, the first word backs off 0 times, the next once, up to order - 1 times.
+    # Without any longer run that occurs, the first word backs off 0 times, the next once, up to order - 1 times.
     n, steps = word_count(F.col("text")), order - 1
     backoffs = F.when(n > steps, n * steps - steps * (steps + 1) // 2).otherwise(F.floor(n * (n - 1) / 2))
     lengths = rows.select("doc_id", n.alias("n_words"), (backoffs * math.log(BACKOFF)).alias("log_score"))

@@ -7,16 +7,16 @@ from sponsorlab.llm.language_model import backoff_scores
 from tests.llm.conftest import prose
 
 
-def plain_scores(texts, order):
+def plain_scores(texts, order, corpus=None):
     """Sum of log scores by the recursive definition."""
-    counts = Counter(tuple(w[i:i + n]) for t in texts for w in [(t or "").split()]
+    counts = Counter(tuple(w[i:i + n]) for t in corpus or texts for w in [(t or "").split()]
                      for n in range(1, order + 1) for i in range(len(w) - n + 1))
     total = sum(n for run, n in counts.items() if len(run) == 1)
 
     def score(run):
         if len(run) == 1:
-            return counts[run] / total
-        return counts[run] / counts[run[:-1]] if counts[run] > 1 else 0.4 * score(run[1:])
+            return counts[run] / total if counts[run] else 1
+        return counts[run] / counts[run[:-1]] if counts[run] else 0.4 * score(run[1:])
 
     return [sum(math.log(score(tuple(w[max(0, i - order + 1):i + 1]))) for i in range(len(w)))
             for w in [(t or "").split() for t in texts]]
@@ -32,5 +32,12 @@ def test_matches_the_recursive_definition(make_docs, order):
         assert rows[i].n_words == len((texts[i] or "").split())
 
 
+def test_runs_that_another_corpus_holds_once_count(make_docs):
+    corpus = ["a b c d", "b c e", "a b a"]
+    texts = ["a b c e", "a b c d", "c d a b", "b x c", "x", "e", None]
+    rows = {r.doc_id: r.log_score for r in backoff_scores(make_docs(texts), make_docs(corpus)).collect()}
+    assert [rows[i] for i in range(len(texts))] == pytest.approx(plain_scores(texts, 3, corpus), abs=1e-6)
+
+
 def test_empty_table(make_docs):
     assert backoff_scores(make_docs([])).collect() == []
