@@ -3,8 +3,12 @@
 A document leaks an item if one of its windows, as long as the item, has nearly
 the same word shingles:
 
-1. Windows start where a shared shingle lines up with the item. A window without
-   any shared shingle can't be similar, so none is missed.
+1. Windows start where a shared shingle lines up with the item, and everywhere
+   between two such starts less than two item lengths apart: parts of an item in
+   another order line up at different starts, and the most similar window can lie
+   between them. If all shared shingles of a window line up on one side of its
+   start, the window at the nearest of these starts shares them, too. Windows with
+   too few shingles of items to be similar are left out.
 2. Each window and item gets a SimHash fingerprint of its shingles. A multi-index
    finds all pairs within ``RADIUS`` bits: cut into ``BLOCKS`` blocks, two such
    fingerprints differ in at most ``BLOCK_RADIUS`` bits on one block at least, and
@@ -79,6 +83,27 @@ def block_values(bits: Column, near: bool) -> Column:
     return F.concat(*map(values, range(BLOCKS)))
 
 
+def window_starts(aligned: Column, places: Column, size: Column, length: Column) -> Column:
+    """Where windows of a document of ``size`` shingles can be similar to an item of
+    ``length``: at the starts ``aligned`` or between two of them, if enough of the
+    ``places`` with a shingle of an item are inside. Both lists are in order."""
+    width = F.least(size, length)
+    # Two lists with this similarity share at least so many shingles.
+    least = F.ceil(LEAST_SIMILARITY * (width + length) / (1 + LEAST_SIMILARITY) - 1e-6).cast("int")
+
+    def up_to_next(start: Column, i: Column) -> Column:
+        following = F.get(aligned, i + 1)
+        return F.sequence(start, F.when(following - start < 2 * length, following).otherwise(start))
+
+    def around(place: Column, i: Column) -> Column:
+        first = F.greatest(F.get(places, i + least - 1) - width + 1, F.lit(0))
+        return F.when(first <= place, F.sequence(first, place)).otherwise(F.array().cast("array<int>"))
+
+    inside = lambda start: F.greatest(F.least(start, size - length), F.lit(0))
+    starts = F.transform(F.flatten(F.transform(aligned, up_to_next)), inside)
+    return F.array_intersect(starts, F.flatten(F.transform(places, around)))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id``,
     ``item_id``, ``first_word`` (where the most similar window starts, counted in
@@ -94,16 +119,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = sized(items.withColumns({"length": F.size("item"), "item_bits": simhash(F.col("item"))}), limit=100_000)
     anchors = sized(items.select("length", F.posexplode("item").alias("item_place", "shingle")).distinct())
 
-    # Only documents with a hit are shingled again, to cut their windows.
+    # Only documents with enough hits are shingled again, to cut their windows.
     hits = docs.select("doc_id", F.posexplode(shingles(F.col("text"))).alias("place", "shingle")).join(anchors, "shingle")
-    aligned = hits.select("doc_id", F.struct("length", (F.col("place") - F.col("item_place")).alias("start")).alias("at"))
-    starts = sized(aligned.distinct().groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_list("at").alias("at")),
-                   limit=100_000)
-    own = docs.join(starts, docs["doc_id"] == starts["hit_id"]).select("doc_id", "at", shingles(F.col("text")).alias("own"))
-    start = F.greatest(F.least(F.col("start"), F.size("own") - F.col("length")), F.lit(0))
-    windows = own.select("doc_id", "own", F.inline("at")).select(
-        "doc_id", "length", start.alias("first_word"),
-        F.slice("own", start + 1, F.col("length")).alias("window")).distinct()
+    near = hits.groupBy(F.col("doc_id").alias("hit_id"), "length").agg(
+        F.sort_array(F.collect_set(F.col("place") - F.col("item_place"))).alias("aligned"),
+        F.sort_array(F.collect_set("place")).alias("places"))
+    near = sized(near.filter(F.size("places") >= LEAST_SIMILARITY * F.col("length")), limit=100_000)
+    own = docs.join(near, docs["doc_id"] == near["hit_id"]).select(
+        "doc_id", "length", "aligned", "places", shingles(F.col("text")).alias("own"))
+    windows = own.select("doc_id", "length", "own", F.explode(window_starts(
+        F.col("aligned"), F.col("places"), F.size("own"), F.col("length"))).alias("first_word")).select(
+        "doc_id", "length", "first_word", F.slice("own", F.col("first_word") + 1, F.col("length")).alias("window")).distinct()
     windows = windows.withColumn("window_bits", simhash(F.col("window")))
 
     probes = windows.select("*", F.inline(block_values(F.col("window_bits"), near=False)))

@@ -13,26 +13,27 @@ def similarity(a, b):
 
 
 def test_leaks_match_all_windows(spark, make_docs):
-    items = [prose(n, 30 + n, start=500) for n in range(6)] + ["too short", None, ""]
+    items = [prose(n, 30 + n, start=500) for n in range(6)] + ["too short", None, "", prose(29, 60)]
+    moved = items[9].split()[10:] + items[9].split()[:10]
     near = items[1].split()
     near[2] = "changed"
     far = items[2].split()
     far[8] = far[20] = "changed"
     texts = [f"{prose(20, 50)} {items[0].upper()}. {prose(21, 9)}", f"{prose(22, 7)} {' '.join(near)} {prose(23, 40)}",
              f"{prose(24, 7)} {' '.join(far)}", items[3], prose(25, 300), None, "", "too short",
-             f"{prose(26, 30_000)} {items[4]}"]
+             f"{prose(26, 30_000)} {items[4]}", f"{prose(27, 80)} {' '.join(moved)} {prose(28, 80)}", " ".join(moved)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     rows = decontamination.benchmark_leaks(make_docs(texts), benchmark).collect()
     expected = set()
     for d, text in enumerate(texts):
         words = (text or "").lower().replace(".", "").split()
-        for i, item in enumerate(items[:6]):
-            item = item.split()
+        for i in [*range(6), 9]:
+            item = items[i].split()
             starts = range(max(len(words) - len(item), 0) + 1)
             if max(similarity(words[s:s + len(item)], item) for s in starts) >= 0.8:
                 expected.add((d, i))
     assert {(r.doc_id, r.item_id) for r in rows} == expected
-    assert {(1, 1), (8, 4)} <= expected and (2, 2) not in expected
+    assert {(1, 1), (8, 4), (9, 9)} <= expected and (2, 2) not in expected
     assert decontamination.benchmark_leaks(make_docs([]), benchmark).collect() == []
 
 
