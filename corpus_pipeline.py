@@ -17,10 +17,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
+    """Keep one document of every group of near duplicates, that with the smallest id.
     Rows without an id are kept."""
-    groups = near_dedup.near_duplicates(docs, shingle_words=4, radius=4)
-    return without(docs, groups.filter("doc_id > component_id"))
+    return near_dedup.first_of_groups(docs, shingle_words=4, radius=4)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

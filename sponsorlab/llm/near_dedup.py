@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlab.llm.components import connected_components
+from sponsorlab.llm.joins import sized, without
 from sponsorlab.llm.wordblocks import mix64, text_blocks
 from sponsorlab.session import checkpointed, ship_package
 
@@ -186,6 +187,18 @@ def fingerprint_links(distinct_bits: DataFrame, radius: int) -> DataFrame:
     return shards.groupBy("shard").applyInPandas(shard_search(radius), "a long, b long").distinct()
 
 
+def fingerprint_groups(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """``doc_id``, ``bits``, ``root`` and ``component_id`` for every row. Each group has
+    a root of its own; two groups share a component_id if both hold rows with that id."""
+    found = checkpointed(fingerprints(docs, shingle_words))
+    distinct = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(fingerprint_links(distinct, radius))
+    classes = (distinct.join(roots, distinct["bits"] == roots["node"], "left")
+               .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
+    named = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return found.join(classes.join(named, "root").select("bits", "root", "component_id"), "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` (16 hex digits) and
     ``component_id``, the smallest doc_id that can be reached over fingerprints
@@ -196,11 +209,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     any other. Copies share a fingerprint, which is searched once. Rows with a
     null doc_id are kept; they are in a component but never name it.
     """
-    found = checkpointed(fingerprints(docs, shingle_words))
-    distinct = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(distinct, radius))
-    classes = (distinct.join(roots, distinct["bits"] == roots["node"], "left")
-               .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
-    named = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (found.join(classes.join(named, "root").select("bits", "component_id"), "bits")
-            .select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
+    return fingerprint_groups(docs, shingle_words, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """The document with the smallest doc_id of every group of near duplicates, one
+    row where several share that id. Rows without an id are kept."""
+    groups = checkpointed(fingerprint_groups(docs, shingle_words, radius).filter("doc_id is not null"))
+    ids = groups.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.max("component_id").alias("component_id"))
+    first = without(docs, ids.filter("n_rows > 1 or doc_id > component_id"))
+    repeated = sized(ids.filter("n_rows > 1").select(F.col("doc_id").alias("repeated_id")))
+    if repeated.isEmpty():
+        return first
+
+    # The id alone doesn't tell which group such a row is in, but its text does.
+    rows = docs.join(repeated, docs["doc_id"] == repeated["repeated_id"], "left_semi").withColumn(
+        "text_key", F.xxhash64("text"))
+    texts = fingerprints(rows.select(F.col("text_key").alias("doc_id"), "text"), shingle_words).distinct()
+    keys = texts.join(groups.filter("doc_id = component_id").select("bits", "root", "component_id").distinct(), "bits").select(
+        F.col("doc_id").alias("group_text"), F.col("root").alias("group_root"), F.col("component_id").alias("group_id"))
+    kept = rows.join(keys, (F.col("text_key") == F.col("group_text")) & (F.col("doc_id") == F.col("group_id")))
+    return first.unionByName(kept.dropDuplicates(["doc_id", "group_root"]).select(docs.columns))

@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from sponsorlab.llm import near_dedup
 from sponsorlab.llm.components import connected_components
 from tests.llm.conftest import prose
@@ -94,3 +96,13 @@ def test_components_of_small_graphs(spark):
     links = [(1, 2), (2, 3), (5, 4), (7, 7), (None, 3), (9, 1), (2, 1)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {1: 1, 2: 1, 3: 1, 9: 1, 4: 4, 5: 4}
+
+
+def test_stage_keeps_one_row_of_each_group(spark, make_docs):
+    a, b, c, d = (prose(n, 300) for n in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (3, d), (4, d), (5, prose(5, 300)), (None, a), (None, a)]
+    docs = make_docs(rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, a), (2, b), (3, c), (3, d), (5, prose(5, 300)), (None, a), (None, a)])
