@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sponsorlab.llm import (
-    decontamination, language_id, language_model, mixing, near_dedup, packing, repetition, sharding, token_counts,
-    toxicity)
+    decontamination, filter_audit, language_id, language_model, mixing, near_dedup, packing, pieces, repetition, sharding,
+    token_counts, toxicity)
 from sponsorlab.session import checkpointed
 from sponsorlab.sources.tables import read_table
 
@@ -93,3 +93,24 @@ def training_sequences(spark: SparkSession, root: str, tokenizer_path: str | Non
     """All documents as packed token ids, in sequences of ``CONTEXT_TOKENS``."""
     return packing.packed_sequences(
         read_table(spark, root, "documents"), tokenizer_path or default_tokenizer(), CONTEXT_TOKENS)
+
+
+def filter_order_report(spark: SparkSession, root: str) -> DataFrame:
+    """What every filter removes, in every order of the five filters, by language."""
+    cells = filter_audit.failure_cells(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return filter_audit.audit_filters(cells, "ABCDE").drop("filter")
+
+
+def default_piece_model() -> str:
+    """``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_round_trip(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Hashes of every document's token ids and of the text that they decode to. They
+    tell whether a corpus was encoded with the same model, and what it loses."""
+    model_path = model_path or default_piece_model()
+    encoded = pieces.encode_pieces(read_table(spark, root, "documents"), model_path)
+    return pieces.decode_pieces(encoded, model_path).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
