@@ -34,9 +34,9 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 LETTERS = r"A-Za-zÀ-῿"
 PARTS = [rf" *[{LETTERS}]+| *[^ {LETTERS}\n\t]+| +|[\n\t]", r" *[^ ]+| +", r"(?s).+"]
 #: Parts of at most this many characters are remembered, and so many of them.
-KEPT_LENGTH, KEPT_PARTS = 48, 750_000
+KEPT_LENGTH, KEPT_PARTS = 48, 400_000
 #: Pairs of neighbours whose fit is remembered.
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 500_000
 #: Bytes of text and ids that are handed to Spark at once.
 BATCH_BYTES = 8 << 20
 
