@@ -11,30 +11,39 @@ of the ordering value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlab.session import checkpointed
 
-DEFAULT_RANGES = 64
+#: Rows of a range, and how many ranges a group is cut into at least and at most.
+ROWS_PER_RANGE = 500_000
+FEWEST_RANGES, MOST_RANGES = 8, 10_000
+
+
+def range_count(rows: int) -> int:
+    return min(max(rows // ROWS_PER_RANGE, FEWEST_RANGES), MOST_RANGES)
 
 
-def _range_index(df: DataFrame, seg: list[str], fine: str, ranges: int, accuracy: int = 10_000) -> DataFrame:
-    fractions = [i / ranges for i in range(1, ranges)]
-    bounds = F.percentile_approx(F.col(fine).cast("double"), fractions, accuracy).alias("__bounds")
-    if seg:
-        cuts = df.groupBy(*seg).agg(bounds)
-        joined = df.join(cuts, seg, "left")
-    else:
-        cuts = df.agg(bounds)
-        joined = df.crossJoin(F.broadcast(cuts))
+def _range_index(df: DataFrame, seg: list[str], fine: str, ranges: int) -> DataFrame:
+    """Add ``__range``, the number of cut points below the ordering value. Every
+    ``step``-th cut point is tried first, so a row looks at a few of them only."""
+    step = math.isqrt(ranges - 1) + 1
     x = F.col(fine).cast("double")
-    return joined.withColumn("__range", F.size(F.filter(F.col("__bounds"), lambda b: b < x))).drop("__bounds")
+    bounds = F.percentile_approx(x, [i / ranges for i in range(1, ranges)], 20 * max(ranges, 500))
+    cuts = df.groupBy(*seg).agg(bounds.alias("__bounds")).withColumn(
+        "__coarse", F.filter("__bounds", lambda _, i: i % step == step - 1))
+    joined = df.join(cuts, seg, "left") if seg else df.crossJoin(F.broadcast(cuts))
+    below = lambda values: F.size(F.filter(values, lambda bound: bound < x))
+    skipped = below(F.col("__coarse")) * step
+    return joined.withColumn("__range", F.coalesce(skipped + below(F.slice("__bounds", skipped + 1, step)), F.lit(0))).drop(
+        "__bounds", "__coarse")
 
 
 def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str] | None = None,
-                ranges: int = DEFAULT_RANGES, prefix: str = "cum_", tie: list[str] | None = None,
-                materialize: bool = False) -> DataFrame:
+                ranges: int | None = None, prefix: str = "cum_", tie: list[str] | None = None) -> DataFrame:
     """Inclusive running sums of ``values`` in ``order`` then ``tie`` within each ``by`` group.
 
     ``order[-1]`` must be numeric; ``by + order + tie`` must be unique per row.
@@ -42,14 +51,14 @@ def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str
     group should be modest, e.g. positions or segments). ``tie`` columns only
     break ties of the last order column, so ties stay inside one range.
 
-    The input is read three times (cut points, range totals, windowed pass).
-    With ``materialize`` it is first written once as a reliable checkpoint, so
-    an expensive upstream (a fact-table scan and shuffle) is not repeated.
+    The input is read three times (cut points, range totals, windowed pass), so it
+    is first written once as a reliable checkpoint. Its size sets the number of
+    ranges, unless ``ranges`` is given.
     """
     by = list(by or [])
     tie = list(tie or [])
-    if materialize:
-        df = checkpointed(df)
+    df = checkpointed(df)
+    ranges = ranges or range_count(df.count())
     coarse, fine = list(order[:-1]), order[-1]
     seg = by + coarse
     ranged = _range_index(df, seg, fine, ranges)
@@ -66,7 +75,7 @@ def prefix_sums(df: DataFrame, order: list[str], values: list[str], by: list[str
 
 
 def row_numbers(df: DataFrame, order: list[str], by: list[str] | None = None, name: str = "row_number",
-                ranges: int = DEFAULT_RANGES, tie: list[str] | None = None) -> DataFrame:
+                ranges: int | None = None, tie: list[str] | None = None) -> DataFrame:
     """1-based row number in ``order`` then ``tie`` (unique per row) within ``by`` groups."""
     out = prefix_sums(df.withColumn("__one", F.lit(1)), order, ["__one"], by, ranges, prefix="__cum", tie=tie)
     return out.withColumn(name, F.col("__cum__one").cast("bigint")).drop("__one", "__cum__one")
@@ -84,7 +93,7 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] |
     by = list(by or [])
     spark = df.sparkSession
     vals = df.filter(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("__n"))
-    cum = prefix_sums(vals, [col], ["__n"], by, prefix="__cum", materialize=True)
+    cum = prefix_sums(vals, [col], ["__n"], by, prefix="__cum")
     sizes = vals.groupBy(*by).agg(F.sum("__n").alias("__total"))
     targets = spark.createDataFrame([(float(p),) for p in probs], "prob double")
     t = sizes.crossJoin(F.broadcast(targets)).withColumn("__h", (F.col("__total") - 1) * F.col("prob"))

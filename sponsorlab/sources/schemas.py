@@ -39,11 +39,12 @@ SCHEMAS = {
     "win_notices": _struct(
         ("notice_id", L), ("request_id", L), ("campaign_id", S), ("price", D), ("event_ts", TS),
         ("received_ts", TS)),
+    "user_preferences": _struct(("user_id", S), ("preferred_cuisine", S), ("updated_at", TS)),
     "fm_weights": _struct(("field", S), ("token", S), ("w", D), ("v", T.ArrayType(D))),
 }
 
 # Tables whose key never repeats: reading them needs no deduplication shuffle.
-UNIQUE_TABLES = {"businesses", "users", "campaigns", "ad_requests", "fm_weights"}
+UNIQUE_TABLES = {"businesses", "users", "campaigns", "ad_requests", "user_preferences", "fm_weights"}
 
 # Rows sharing these columns are copies of one another; deduplicating on them is exact.
 ROW_KEYS = {
@@ -56,5 +57,6 @@ ROW_KEYS = {
     "auction_candidates": ["request_id", "cand_seq"],
     "impressions": ["impression_id"],
     "win_notices": ["notice_id"],
+    "user_preferences": ["user_id"],
     "fm_weights": ["field", "token"],
 }

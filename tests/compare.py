@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["businesses", "users", "reviews", "campaigns", "budget_updates", "ad_requests",
-          "auction_candidates", "impressions", "win_notices", "fm_weights"]
+          "auction_candidates", "impressions", "win_notices", "user_preferences", "fm_weights"]
 
 
 def duck(root: str, sql: str):
