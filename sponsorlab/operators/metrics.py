@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sponsorlab.operators.ordered import exact_quantiles, prefix_sums, row_numbers
+from sponsorlab.session import checkpointed
 
 LOG_LOSS_CLIP = 1e-7
 
@@ -105,21 +106,22 @@ def _ideal_dcg(clicks_col: str, k: int):
         * F.when(m > 0, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
-def grouped_ndcg(df: DataFrame, group: str, label: str = "click", score: str = "score", tie: str = "impression_id",
-                 k: int = 10, min_rows: int = 2) -> DataFrame:
+def grouped_ndcg(df: DataFrame, group: str | list[str], label: str = "click", score: str = "score",
+                 tie: str = "impression_id", k: int = 10, min_rows: int = 2) -> DataFrame:
     """NDCG@k per group with at least ``min_rows`` rows (linear gain), 0 when no clicks.
 
     The top-k rank filter lets Spark keep only k rows per group on each map
     task before the shuffle, so a group holding a third of all rows costs no
     more than k rows per task.
     """
-    w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(tie).asc())
+    by = [group] if isinstance(group, str) else group
+    w = Window.partitionBy(*by).orderBy(F.col(score).desc(), F.col(tie).asc())
     top = df.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k)
-    dcg = top.groupBy(group).agg(F.sum(F.col(label).cast("double") / F.log2(F.col("__r") + 1)).alias("__dcg"))
-    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(label)).alias("__clicks"))
-    j = sizes.filter(F.col("rows") >= min_rows).join(dcg, group, "left")
+    dcg = top.groupBy(*by).agg(F.sum(F.col(label).cast("double") / F.log2(F.col("__r") + 1)).alias("__dcg"))
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(label)).alias("__clicks"))
+    j = sizes.filter(F.col("rows") >= min_rows).join(dcg, by, "left")
     idcg = _ideal_dcg("__clicks", k)
-    return j.select(group, F.col("rows").cast("bigint"),
+    return j.select(*by, F.col("rows").cast("bigint"),
                     F.when(idcg > 0, F.col("__dcg") / idcg).otherwise(F.lit(0.0)).alias("ndcg"))
 
 
@@ -158,3 +160,30 @@ def quantile_edges(df: DataFrame, col: str, probs: list[float]) -> DataFrame:
     q = exact_quantiles(df, col, probs)
     return q.agg(F.array_sort(F.collect_list(F.struct("prob", "value"))).alias("__e")) \
         .select(F.transform("__e", lambda s: s["value"]).alias("edges"))
+
+
+def value_quartiles(df: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """``key, column, quartile`` for every value of the numeric ``columns`` that is neither
+    null nor NaN. Quartile ``q1`` to ``q4`` is a range between exact quartile points,
+    closed on the right; equal points are merged, so a constant column has only ``q1``."""
+    long = df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in columns])).alias("v")).select(
+        key, "v.column", "v.x").filter("x is not null and not isnan(x)")
+    points = exact_quantiles(long, "x", [0.0, 0.25, 0.5, 0.75, 1.0], by=["column"])
+    edges = points.groupBy("column").agg(F.collect_set("value").alias("edges"))
+    below = F.size(F.filter("edges", lambda edge: edge < F.col("x")))
+    return long.join(F.broadcast(edges), "column").select(
+        key, "column", F.concat(F.lit("q"), F.greatest(below, F.lit(1))).alias("quartile"))
+
+
+def segment_scores(df: DataFrame, segments: DataFrame, key: str, user: str, label: str = "click",
+                   score: str = "score") -> DataFrame:
+    """Size, means, calibration error, AUC and mean NDCG per ``user`` of every segment.
+    ``segments`` has a row ``key, segment_col, segment`` for each membership of a row."""
+    by = ["segment_col", "segment"]
+    rows = checkpointed(df.select(key, user, label, score).join(segments, key))
+    means = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(score).alias("mean_pred"),
+                                  F.avg(F.col(label).cast("double")).alias("mean_true"))
+    ranking = grouped_ndcg(rows.filter(F.col(user).isNotNull()), [*by, user], label, score, tie=key)
+    return (means.join(ece(rows, label, score, by=by), by).join(auc(rows, label, score, by=by), by)
+            .join(ranking.groupBy(*by).agg(F.avg("ndcg").alias("user_ndcg")), by, "left").na.fill(0.0, ["user_ndcg"]))

@@ -69,6 +69,29 @@ def evaluate_ctr_model(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SEGMENT_CATEGORIES = ["restaurant_cuisine", "campaign_city"]
+SEGMENT_NUMBERS = ["ad_position", "bid_amount", "price_distance"]
+
+
+def segment_report(spark: SparkSession, root: str, top_n: int = 20, min_rows: int = 50) -> DataFrame:
+    """Where the logged score fails on the test split: its quality overall, for the most
+    frequent cuisines and cities, and by quartile of position, price and price distance.
+    Written as a table."""
+    test = checkpointed(S.impression_tokens(_test(spark, root), read_distinct(spark, root, "businesses")).select(
+        "impression_id", "user_id", "click", "y_prob", *SEGMENT_CATEGORIES, *SEGMENT_NUMBERS))
+    segments = test.select("impression_id", F.lit("all").alias("segment_col"), F.lit("all").alias("segment")).unionByName(
+        M.value_quartiles(test, SEGMENT_NUMBERS, "impression_id").select(
+            "impression_id", F.col("column").alias("segment_col"), F.col("quartile").alias("segment")))
+    for column in SEGMENT_CATEGORIES:
+        top = M.top_values(test, column, top_n, min_rows).select(column)
+        segments = segments.unionByName(test.join(F.broadcast(top), column).select(
+            "impression_id", F.lit(column).alias("segment_col"), F.col(column).alias("segment")))
+    path = os.path.join(run_dir(spark, "segment_report"), "report")
+    M.segment_scores(test, segments, "impression_id", "user_id", score="y_prob").select(
+        "segment_col", "segment", "rows", "mean_pred", "mean_true", "ece", "auc", "user_ndcg").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def reliability_ece(spark: SparkSession, root: str) -> DataFrame:
     """Ten equal-width reliability bins of the logged score, empty bins kept."""
     r = M.reliability(_test(spark, root), "click", "y_prob")

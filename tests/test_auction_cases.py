@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sponsorlab.operators import auction as A
+from sponsorlab.operators import ledger
 from sponsorlab.operators.ledger import clear_budgeted
 
 CAND_SCHEMA = "request_id long, cand_seq int, business_id string, campaign_id string, bid double, predicted_ctr double"
@@ -36,16 +37,11 @@ def test_non_positive_and_missing_ctr_dropped(spark):
     assert [r["business_id"] for r in ranked] == ["f"]
 
 
-def test_lower_bid_wins_on_expected_value(spark):
-    rows = [(1, 1, "a", "c1", 4.0, 0.1), (1, 2, "b", "c2", 2.0, 0.2)]
-    ranked = sorted(A.rank_ads(spark.createDataFrame(rows, CAND_SCHEMA)).collect(), key=lambda r: r["position"])
-    assert ranked[0]["business_id"] == "a" if 4.0 * 0.1 > 2.0 * 0.2 else ranked[0]["business_id"] == "b"
-
-
-def test_two_bidder_prices(spark):
-    rows = [(1, 1, "a", "c1", 3.0, 0.2), (1, 2, "b", "c2", 2.0, 0.1)]
-    out = {r["business_id"]: r["price"] for r in A.gsp_prices(spark.createDataFrame(rows, CAND_SCHEMA)).collect()}
-    assert abs(out["a"] - 1.01) < 1e-9 and abs(out["b"] - 0.10) < 1e-12
+def test_equal_expected_values_go_to_the_lower_bid(spark):
+    rows = [(3, 1, "deli", "c1", 8.0, 0.125), (3, 2, "cafe", "c2", 4.0, 0.25), (3, 3, "ramen", "c3", 4.0, 0.25)]
+    out = A.gsp_prices(spark.createDataFrame(rows, CAND_SCHEMA)).orderBy("position").collect()
+    assert [r["business_id"] for r in out] == ["cafe", "ramen", "deli"]
+    assert [r["price"] for r in out] == pytest.approx([4.0, 4.0, 0.10])
 
 
 def test_empty_input_platform_metrics_are_zero(spark):
@@ -103,7 +99,8 @@ def r_slots(rows):
     return rows[0][6]
 
 
-def test_budgeted_ledger_matches_serial_replay(spark):
+@pytest.mark.parametrize("wins_per_task", [1_000_000, 15])
+def test_budgeted_ledger_matches_serial_replay(spark, wins_per_task):
     # Made-up random auction log and budgets for the test.
     rng = random.Random(11)
     rows = []
@@ -115,7 +112,8 @@ def test_budgeted_ledger_matches_serial_replay(spark):
     budgets = {"c1": 1.0, "c2": 0.0, "c3": 2.5, "c4": 0.75}
     df = spark.createDataFrame(rows, CAND_SCHEMA + ", n_slots int")
     bdf = spark.createDataFrame(list(budgets.items()), "campaign_id string, budget double")
-    got = {(r["request_id"], r["cand_seq"]): r["charged"] for r in clear_budgeted(df, bdf).collect()}
+    got = {(r["request_id"], r["cand_seq"]): r["charged"] for r in
+           clear_budgeted(df, bdf, wins_per_task=wins_per_task).collect()}
     want = _serial_ledger(rows, budgets)
     assert got == want
 
@@ -132,6 +130,17 @@ def test_many_campaigns_that_spend_their_budget_exactly(spark):
     assert sum(r["balance_after"] == 0 for r in ledger) == len(budgets) == 60
 
 
+def test_running_sums_charge_like_a_scan(spark):
+    # Made-up wins of one busy and one quiet campaign; prices are exact binary fractions.
+    rng = random.Random(23)
+    wins = [(c, n, 1, 1, rng.choice([1, 2, 5, 9, 30, 64]) / 64, budget)
+            for c, size, budget in [("busy", 3_000, 200.0), ("quiet", 40, 3.0)] for n in range(size)]
+    df = spark.createDataFrame(wins, "campaign_id string, request_id long, position int, cand_seq int, price double, budget double")
+    charge = lambda most: sorted(map(tuple, ledger.charge_wins(df, most).select(
+        "campaign_id", "request_id", "charged", "balance_after").collect()))
+    assert charge(50) == charge(10_000)
+
+
 def test_candidates_without_ids_fail(spark, tmp_path):
     from sponsorlab.sources.tables import load_candidates
     rows = [(1, 1, None, "c1", 1.0, 0.1), (1, 2, "b", "c2", 1.0, 0.2)]
