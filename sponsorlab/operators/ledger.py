@@ -72,7 +72,7 @@ def ordered_balance_scan(wins: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_scan_batches, SCAN_SCHEMA)
 
 
-WIN = ["request_id", "cand_seq"]
+WIN = ["campaign_id", "request_id", "cand_seq"]
 
 
 def busy_campaigns(wins: DataFrame, wins_per_task: int) -> DataFrame:
@@ -100,7 +100,7 @@ def charge_by_running_sums(wins: DataFrame, wins_per_task: int) -> DataFrame:
     marked = wins.join(charged.withColumn("charged", F.lit(True)), WIN, "left").na.fill(False, ["charged"])
     marked = marked.withColumn("spent", F.when(F.col("charged"), F.col("price")).otherwise(0.0))
     return prefix_sums(marked, ["request_id"], ["spent"], by=["campaign_id"], tie=["position"]).select(
-        "request_id", "cand_seq", "campaign_id", "charged", (F.col("budget") - F.col("cum_spent")).alias("balance_after"))
+        *SCAN_SCHEMA.names[:-1], (F.col("budget") - F.col("cum_spent")).alias("balance_after"))
 
 
 def charge_wins(wins: DataFrame, wins_per_task: int = WINS_PER_TASK) -> DataFrame:
