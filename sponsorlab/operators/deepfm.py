@@ -6,8 +6,9 @@ block is Linear, BatchNorm, ReLU and Dropout. Forward and backward passes are
 written in NumPy and run inside ``mapInArrow`` tasks: every epoch each
 partition takes Adam steps over its own rows starting from the broadcast
 weights, and the partitions' weights are then averaged by row count (local
-SGD). Only weights and per-partition loss sums reach the driver; training
-rows never leave the executors.
+SGD). The average is built on the executors, block by block, so that one copy of
+the weights reaches the driver however many partitions there are; training rows
+never leave the executors.
 """
 
 from __future__ import annotations
@@ -133,10 +134,10 @@ def adam_steps(p, spec: Spec, idx, dense, y, lr: float, batch: int, rng, state=N
     state = state or {"t": 0, "m": {}, "v": {}}
     order = rng.permutation(len(y))
     total = 0.0
-    for start in range(0, len(y), batch):
-        sel = order[start:start + batch]
-        if len(sel) < 2:
-            continue
+    # Batch statistics need two rows, so a last single one goes with those before it.
+    starts = [start for start in range(0, len(y), batch) if start == 0 or start < len(y) - 1]
+    for start, end in zip(starts, [*starts[1:], len(y)]):
+        sel = order[start:end]
         logit, cache, *_ = forward(p, spec, idx[sel], dense[sel], True, rng)
         prob = sigmoid(logit)
         q = np.clip(prob, 1e-7, 1 - 1e-7)
@@ -173,8 +174,32 @@ def _arrays(batch, n_fields, n_dense):
     return idx.astype(np.int64), dense.astype(np.float64)
 
 
-TRAIN_OUT = T.StructType([T.StructField("rows", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
-                          T.StructField("weights", T.BinaryType())])
+#: Numbers in a block of weights.
+BLOCK_NUMBERS = 16_384
+TRAIN_OUT = T.StructType([T.StructField("block", T.IntegerType()), T.StructField("rows", T.LongType()),
+                          T.StructField("loss_sum", T.DoubleType()), T.StructField("weights", T.BinaryType())])
+
+
+def _block(number: int, rows: int, loss_sum: float, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([number], pa.int32()), pa.array([rows], pa.int64()), pa.array([loss_sum]), pa.array([weights.tobytes()])],
+        names=TRAIN_OUT.names)
+
+
+def _add_blocks(batches):
+    """Sum up the rows of every block, which follow each other."""
+    block, rows, loss_sum, weights = None, 0, 0.0, None
+    for batch in batches:
+        for r in batch.to_pylist():
+            part = np.frombuffer(r["weights"])
+            if r["block"] == block:
+                rows, loss_sum, weights = rows + r["rows"], loss_sum + r["loss_sum"], weights + part
+                continue
+            if block is not None:
+                yield _block(block, rows, loss_sum, weights)
+            block, rows, loss_sum, weights = r["block"], r["rows"], r["loss_sum"], part
+    if block is not None:
+        yield _block(block, rows, loss_sum, weights)
 
 
 def train_epoch(rows: DataFrame, spec: Spec, params: dict, lr: float, batch: int, seed: int) -> tuple[dict, float]:
@@ -182,6 +207,7 @@ def train_epoch(rows: DataFrame, spec: Spec, params: dict, lr: float, batch: int
     sc = rows.sparkSession.sparkContext
     bc = sc.broadcast(pack(params))
     nf, nd = len(spec.fields), spec.n_dense
+    names = list(params)
 
     def run(batches):
         from pyspark import TaskContext
@@ -198,18 +224,20 @@ def train_epoch(rows: DataFrame, spec: Spec, params: dict, lr: float, batch: int
             return
         idx, dense, y = np.concatenate(idx_parts), np.concatenate(dense_parts), np.concatenate(y_parts)
         loss = adam_steps(p, spec, idx, dense, y, lr, batch, rng)
-        yield pa.RecordBatch.from_arrays([pa.array([len(y)], pa.int64()), pa.array([loss]), pa.array([pack(p)])],
-                                         names=["rows", "loss_sum", "weights"])
-
-    parts = rows.mapInArrow(run, TRAIN_OUT).collect()
+        flat = np.concatenate([p[name].ravel() for name in names]) * len(y)
+        for number, start in enumerate(range(0, len(flat), BLOCK_NUMBERS)):
+            yield _block(number, len(y), loss, flat[start:start + BLOCK_NUMBERS])
+
+    trained = rows.mapInArrow(run, TRAIN_OUT)
+    if rows.rdd.getNumPartitions() > 1:
+        trained = trained.repartition("block").sortWithinPartitions("block").mapInArrow(_add_blocks, TRAIN_OUT)
+    blocks = sorted(trained.collect(), key=lambda r: r["block"])
     bc.unpersist()
-    total = sum(r["rows"] for r in parts)
-    avg = {k: np.zeros_like(v) for k, v in params.items()}
-    for r in parts:
-        w = r["rows"] / total
-        for k, v in unpack(r["weights"]).items():
-            avg[k] += w * v
-    return avg, sum(r["loss_sum"] for r in parts) / max(total, 1)
+    total = blocks[0]["rows"]
+    flat = np.concatenate([np.frombuffer(r["weights"]) for r in blocks]) / total
+    ends = np.cumsum([params[name].size for name in names])
+    averaged = {name: part.reshape(params[name].shape) for name, part in zip(names, np.split(flat, ends[:-1]))}
+    return averaged, blocks[0]["loss_sum"] / total
 
 
 SCORE_OUT = T.StructType([T.StructField("impression_id", T.LongType()), T.StructField("click", T.IntegerType()),
@@ -250,3 +278,19 @@ def weight_tables(spark, spec: Spec, params: dict) -> tuple[DataFrame, DataFrame
             layer_rows.append((k, r, [float(x) for x in np.atleast_1d(row)]))
     layers = spark.createDataFrame(layer_rows, "name string, row int, values array<double>")
     return emb, layers
+
+
+def load_weights(embeddings: DataFrame, layers: DataFrame, spec: Spec) -> dict[str, np.ndarray]:
+    """The weights that ``weight_tables`` made tables of."""
+    shapes = {name: value.shape for name, value in init_params(spec).items()}
+    params = {name: np.zeros(shape) for name, shape in shapes.items()}
+    offsets = {name: offset for (name, _), offset in zip(spec.fields, spec.offsets)}
+    for r in embeddings.collect():
+        params["lin"][offsets[r["field"]] + r["idx"]] = r["w"]
+        params["emb"][offsets[r["field"]] + r["idx"]] = r["v"]
+    for r in layers.collect():
+        if len(shapes[r["name"]]) == 2:
+            params[r["name"]][r["row"]] = r["values"]
+        else:
+            params[r["name"]][:] = r["values"]
+    return params

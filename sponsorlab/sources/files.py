@@ -47,3 +47,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_json(spark: SparkSession, path: str, obj) -> None:
     write_text(spark, path, json.dumps(obj, indent=2, sort_keys=True))
+
+
+def read_json(spark: SparkSession, path: str):
+    text = read_text(spark, path)
+    if text is None:
+        raise FileNotFoundError(path)
+    return json.loads(text)
