@@ -113,3 +113,18 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] |
         F.max(F.when(F.col("__which") == "hi", F.col("__v"))).alias("__vhi"))
     frac = F.col("__h") - F.col("__lo")
     return both.select(*by, "prob", (F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * frac).alias("value"))
+
+
+def number_texts(df: DataFrame, column: str, name: str) -> DataFrame:
+    """The distinct non-null texts of ``column`` and their 0-based number in code point order.
+
+    Texts are sorted into ranges, numbered within each, and shifted by the sizes of the
+    ranges before; only those sizes, one per range, are ever in one task.
+    """
+    texts = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    ranged = checkpointed(texts.repartitionByRange(column).withColumn("__range", F.spark_partition_id()))
+    before = Window.partitionBy(F.lit(0)).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__shift"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(column)) - 1
+    return ranged.join(F.broadcast(shifts), "__range").select(column, (place + F.col("__shift")).alias(name))

@@ -61,7 +61,7 @@ SELECT imp.impression_id,
        coalesce(cic.idx, (SELECT idx FROM ci WHERE token = 'Unknown')) AS fe_city_idx,
        coalesce(up.avg_rating_given, 3.5) AS fe_avg_rating_given,
        coalesce(up.log_review_count, 0.0) AS fe_user_log_review_count,
-       coalesce(up.account_age_years, 0.0) AS fe_account_age_years,
+       CASE WHEN up.user_id IS NULL THEN 0.0 ELSE up.account_age_years END AS fe_account_age_years,
        coalesce(pc.idx, (SELECT idx FROM cu WHERE token = 'Other')) AS fe_top_cuisine_preference_idx
 FROM imp
 LEFT JOIN bf ON imp.business_id = bf.business_id

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from sponsorlab.functions import timeparts as TP
 from sponsorlab.functions.numeric import finite_or_zero, seeded_order_key
 from sponsorlab.operators import features as FE
 from sponsorlab.operators.feature_store import FeatureStore
+from sponsorlab.operators.ordered import number_texts
 from sponsorlab.session import run_dir
 from sponsorlab.sources.files import write_json
 from sponsorlab.sources.tables import read_distinct, read_table
@@ -186,7 +188,7 @@ def enrich_impressions(spark: SparkSession, root: str) -> DataFrame:
     u = (profile.join(top.select("user_id", "top_cuisine"), "user_id", "left")
          .join(pref_codes, "top_cuisine", "left")
          .select("user_id", "avg_rating_given", F.col("log_review_count").alias("user_log"), "account_age_years",
-                 "fe_top_cuisine_preference_idx"))
+                 "fe_top_cuisine_preference_idx", F.lit(True).alias("known_user")))
     defaults = vocab.agg(
         F.max(F.when((F.col("feature") == "primary_cuisine") & (F.col("token") == TX.OTHER_CUISINE), F.col("idx")))
         .alias("other_c"),
@@ -205,7 +207,8 @@ def enrich_impressions(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("fe_city_idx", "unknown_city").alias("fe_city_idx"),
         F.coalesce("avg_rating_given", F.lit(FE.DEFAULT_USER_RATING)).alias("fe_avg_rating_given"),
         F.coalesce("user_log", F.lit(0.0)).alias("fe_user_log_review_count"),
-        F.coalesce("account_age_years", F.lit(0.0)).alias("fe_account_age_years"),
+        # The age of a known user with an unreadable signup date is unknown, not 0.
+        F.when(F.col("known_user"), F.col("account_age_years")).otherwise(0.0).alias("fe_account_age_years"),
         F.coalesce("fe_top_cuisine_preference_idx", "other_p").alias("fe_top_cuisine_preference_idx"),
     )
 
@@ -215,13 +218,11 @@ ENCODED_NUMERICS = ["ad_position", "bid_amount", "price_distance"]
 
 
 def fit_impression_vocab(impressions: DataFrame, columns=ENCODED_CATEGORICALS, split: str = "train") -> DataFrame:
-    """(feature, token, idx, vocab_size) over the distinct non-null values of one split."""
+    """(feature, token, idx) over the distinct non-null values of one split."""
     fitted = impressions.filter(F.col("split") == split)
-    parts = None
-    for c in columns:
-        v = FE._indexed(fitted.select(F.col(c).alias("token")).filter(F.col("token").isNotNull()), c)
-        parts = v if parts is None else parts.unionByName(v)
-    return parts
+    return reduce(DataFrame.unionByName, [
+        number_texts(fitted.select(F.col(c).alias("token")), "token", "idx").select(F.lit(c).alias("feature"), "token", "idx")
+        for c in columns])
 
 
 def encode_with_vocab(impressions: DataFrame, vocab: DataFrame, columns=ENCODED_CATEGORICALS) -> DataFrame:
@@ -307,5 +308,4 @@ def transform_interactions(spark: SparkSession, root: str) -> DataFrame:
     store = _fitted_store(spark, root)
     interactions = FE.usable_reviews(read_table(spark, root, "reviews")).select(
         "review_id", "user_id", "business_id", "date")
-    feats = store.transform(interactions)
-    return feats
+    return store.transform(interactions, keep=("review_id", "user_id", "business_id"))

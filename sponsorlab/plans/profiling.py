@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,25 +62,31 @@ def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return PR.approx_price_quantiles(read_distinct(spark, root, "win_notices"))
 
 
+def _measures(section: str, rows: DataFrame) -> DataFrame:
+    """Every number of a section as a row of its own, named by the texts beside it."""
+    named = [F.col(c) for c, kind in rows.dtypes if kind == "string"]
+    numbers = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+               for c, kind in rows.dtypes if kind != "string"]
+    return rows.select(F.lit(section).alias("section"), F.concat_ws(" / ", *named).alias("item"),
+                       F.inline(F.array(*numbers))).filter("value is not null")
+
+
 def eda_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Full exploratory profile of the restaurant tables, written as one table
-    per section; returns (section, rows) for each written section plus review
-    and user table sizes."""
+    """Exploratory profile of the restaurant tables in one long table of ``section, item,
+    measure, value``: category ranks and coverage, histograms, price levels, city
+    spellings, correlations, and the sizes of the review and user tables. Each section is
+    also written as a table."""
     biz = _biz(spark, root)
     out = run_dir(spark, "eda_profile")
     sections = {
         "top_categories": PR.top_categories(biz), "category_coverage": PR.category_coverage(biz),
-        "numeric_histograms": PR.numeric_histograms(biz), "price_distribution": PR.price_distribution(biz),
-        "city_distribution": PR.city_distribution(biz), "correlation_matrix": PR.correlation_matrix(biz),
-    }
-    for name, df in sections.items():
-        df.write.mode("overwrite").parquet(os.path.join(out, name))
-    sizes = None
-    for name in sections:
-        part = spark.read.parquet(os.path.join(out, name)).agg(F.count(F.lit(1)).alias("rows")) \
-            .select(F.lit(name).alias("section"), "rows")
-        sizes = part if sizes is None else sizes.unionByName(part)
-    for t in ["reviews", "users"]:
-        sizes = sizes.unionByName(read_distinct(spark, root, t).agg(F.count(F.lit(1)).alias("rows"))
-                                  .select(F.lit(f"{t}_rows").alias("section"), "rows"))
-    return sizes
+        "numeric_histograms": PR.numeric_histograms(biz).withColumn("bin", F.format_string("bin %d", "bin")),
+        "price_distribution": PR.price_distribution(biz), "city_distribution": PR.city_distribution(biz),
+        "correlation_matrix": PR.correlation_matrix(biz)}
+    for table in ("reviews", "users"):
+        sections[table] = read_distinct(spark, root, table).agg(F.count(F.lit(1)).alias("rows"))
+    parts = []
+    for name, rows in sections.items():
+        rows.write.parquet(os.path.join(out, name))
+        parts.append(_measures(name, spark.read.parquet(os.path.join(out, name))))
+    return reduce(DataFrame.unionByName, parts)
