@@ -85,7 +85,7 @@ def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fluency_report(spark: SparkSession, root: str) -> DataFrame:
-    """How well three-word statistics of the whole corpus predict every document."""
+    """How well three-word statistics of the half of the corpus that a document is not in predict it."""
     return language_model.backoff_scores(read_table(spark, root, "documents"), order=3)
 
 

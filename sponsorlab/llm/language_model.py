@@ -1,116 +1,159 @@
-"""Language-model scores with stupid backoff, as joins and sums.
+"""Language-model scores with stupid backoff.
 
-The score of a word after its context is the share of the context's occurrences
-that go on with the word. If the whole run of words doesn't occur in the corpus, the
-context loses its first word and the score is multiplied by ``BACKOFF``.
+The score of a word after its context is the share of the context's occurrences in a
+corpus that go on with the word. If the whole run of words doesn't occur there, the
+context loses its first word and the score is multiplied by ``BACKOFF``. A word that
+the corpus lacks has the chance of one word among all.
 
-A run that occurs has only parts that do, too. A word's log score is
-therefore a sum with one term per run that ends at the word: the log share of
-the word alone, and for each longer run that occurs what it changes. Each term
-depends on the run only, so one join of the exploded runs with one table, both
-partitioned by the run's hash, and one sum per document give the scores.
+A text must not vouch for itself, so documents are split in two halves by a hash of
+their text, and each half is scored with the counts of the other. Copies are in the
+same half.
+
+Documents meet in blocks of bounded size. A block sends the hashes of its runs, once
+each, to the tasks that count them, packed by ranges of hashes. Those add up the counts
+of all blocks and answer each one with the counts of the other half, in the order in
+which it asked. The block then scores its words, and sums them up by document.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlab.llm.mixing import word_count
-from sponsorlab.llm.wordblocks import Words, mix64, split_words, text_blocks
+from sponsorlab.llm.wordblocks import Words, mix64, split_words
 from sponsorlab.session import checkpointed, ship_package
 
 BACKOFF = 0.4
+#: Bytes of text in a block, on average.
+BLOCK_BYTES = 12 << 20
+
 
+def half(text: Column) -> Column:
+    """0 or 1: the half of the corpus that a text belongs to."""
+    return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(2)).cast("int")
 
-def word_runs(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For every length up to ``order``: the index of the last word of each run,
-    the run's hash, that of its context (all but the last word) and that of its
-    ending (all but the first). Single words have zeros for both."""
+
+def word_runs(words: Words, order: int) -> list[np.ndarray]:
+    """For every length up to ``order``: the hash of the run that ends at each word, 0 where the
+    document has no run of that length yet."""
     names = pd.util.hash_array(words.vocabulary.to_numpy(zero_copy_only=False), categorize=False)
-    single = names[words.ids] if len(names) else np.zeros(0, np.uint64)
+    single = mix64(names)[words.ids] if len(names) else np.zeros(0, np.uint64)
     place = np.arange(len(single)) - np.repeat(words.bounds[:-1], words.counts)
-    none = np.zeros(len(single), np.uint64)
-    keys = single
-    yield np.arange(len(single)), keys, none, none
+    runs = [single]
     for length in range(2, order + 1):
         last = np.flatnonzero(place >= length - 1)
         longer = np.zeros(len(single), np.uint64)
-        longer[last] = mix64(keys[last - 1] * np.uint64(31) + single[last])
-        yield last, longer[last], keys[last - 1], keys[last]
-        keys = longer
-
-
-def count_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        for length, (_, runs, contexts, endings) in enumerate(word_runs(split_words(block.column("text")), order), 1):
-            runs, first, n = np.unique(runs, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs.view(np.int64)), pa.array(np.full(len(runs), length, np.int32)),
-                 pa.array(contexts[first].view(np.int64)), pa.array(endings[first].view(np.int64)), pa.array(n)],
-                ["run", "length", "context", "ending", "n"])
-
-
-def run_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        words = split_words(block.column("text"))
-        owners = words.documents
-        for last, runs, _, _ in word_runs(words, order):
-            docs = owners[last]
-            by_run = np.lexsort((runs, docs))
-            docs, runs = docs[by_run], runs[by_run]
-            new = np.flatnonzero(np.concatenate(([True], (docs[1:] != docs[:-1]) | (runs[1:] != runs[:-1]))))[:len(runs)]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").take(pa.array(docs[new])), pa.array(runs[new].view(np.int64)),
-                 pa.array(np.diff(np.append(new, len(runs))))], ["doc_id", "run", "n"])
-
-
-def run_terms(docs: DataFrame, order: int) -> DataFrame:
-    """``run`` and ``term``, what each occurrence adds to the log score of its last
-    word, for all runs of ``docs``."""
-    counted = docs.select("text").mapInArrow(
-        partial(count_batches, order=order), "run long, length int, context long, ending long, n long")
-    counts = checkpointed(counted.groupBy("run", "length").agg(
-        F.max("context").alias("context"), F.max("ending").alias("ending"), F.sum("n").alias("n")))
-    words = counts.filter("length = 1").agg(F.sum("n")).first()[0] or 1
-    single = counts.filter("length = 1").select("run", "length", "ending", F.log(F.col("n") / words).alias("share"))
-    contexts = counts.select(F.col("run").alias("context"), (F.col("length") + 1).alias("length"), F.col("n").alias("of"))
-    longer = counts.filter("length > 1").join(contexts, ["context", "length"]).select(
-        "run", "length", "ending", F.log(F.col("n") / F.col("of")).alias("share"))
-    shares = checkpointed(single.unionByName(longer))
-    endings = shares.select(F.col("run").alias("ending"), (F.col("length") + 1).alias("length"),
-                            F.col("share").alias("otherwise"))
-    return checkpointed(shares.join(endings, ["ending", "length"], "left").select("run", F.when(
-        F.col("length") == 1, F.col("share")).otherwise(
-        F.col("share") - F.col("otherwise") - math.log(BACKOFF)).alias("term")))
+        longer[last] = mix64(runs[-1][last - 1] * np.uint64(31) + single[last])
+        runs.append(longer)
+    return runs
+
+
+def pack(hashes: np.ndarray) -> tuple[int, bytes]:
+    """Sorted hashes as differences, in as few bytes each as the largest one needs."""
+    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
+    width = max((int(steps.max()).bit_length() + 7) // 8, 1)
+    return width, steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpack(width: int, data: bytes) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(-1, width)
+    padded = np.zeros((len(steps), 8), np.uint8)
+    padded[:, :width] = steps
+    return np.cumsum(padded.view("<u8").ravel(), dtype=np.uint64)
+
+
+REQUESTS = "range int, block long, half int, width int, hashes binary, counts binary"
+
+
+def ask_for_counts(table: pa.Table, order: int, range_bits: int) -> pa.Table:
+    """The runs of a block and how often it has them, by range of hashes."""
+    runs = np.concatenate(word_runs(split_words(table["text"].combine_chunks()), order))
+    hashes, counts = np.unique(runs, return_counts=True)
+    ranges = (hashes >> np.uint64(64 - range_bits)).astype(np.int64)
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(ranges)) + 1, [len(hashes)])) if len(hashes) else [0]
+    block, side = table["block"][0].as_py(), table["half"][0].as_py()
+    out = []
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        first = ranges[start]
+        width, packed = pack(hashes[start:end] - (np.uint64(first) << np.uint64(64 - range_bits)))
+        out.append((int(first), block, side, width, packed, counts[start:end].astype("<u4").tobytes()))
+    columns = list(zip(*out)) or [[]] * 6
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (
+        pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+        names=["range", "block", "half", "width", "hashes", "counts"])
+
+
+def answer_with_counts(table: pa.Table) -> pa.Table:
+    """For every request of a range, the counts of its hashes in the other half."""
+    asked = [unpack(w, h) for w, h in zip(table["width"].to_pylist(), table["hashes"].to_pylist())]
+    sizes = np.array([len(hashes) for hashes in asked])
+    sides = np.repeat(table["half"].to_numpy(), sizes)
+    counts = np.concatenate([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()])
+    distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
+    totals = np.stack([np.bincount(place, np.where(sides == side, counts, 0), len(distinct)) for side in (0, 1)])
+    answers = np.split(totals[1 - sides, place].astype("<u8"), np.cumsum(sizes)[:-1])
+    return pa.table([table["block"], table["range"], pa.array([a.tobytes() for a in answers], pa.binary())],
+                    names=["block", "range", "counts"])
+
+
+SCORES = "doc_id long, half int, n_words long, log_score double, single_words long"
+
+
+def score_block(docs: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+    """Sums of log scores by document, without the size of the corpus, which
+    ``single_words`` of its words have to be divided by."""
+    words = split_words(docs["text"].combine_chunks())
+    runs = word_runs(words, order)
+    _, place = np.unique(np.concatenate(runs), return_inverse=True)
+    parts = answers.sort_by("range")["counts"].to_pylist()
+    counts = (np.frombuffer(b"".join(parts), "<u8")[place] if parts else np.zeros(0)).astype(float).reshape(order, -1)
+    counts[np.stack(runs) == 0] = 0
+    scores = np.log(np.maximum(counts[0], 1))
+    single = np.ones(len(scores), np.int64)
+    for length in range(2, order + 1):
+        # The longest run that occurs decides; each one that could have stood there but doesn't occur costs a backoff.
+        possible, found = runs[length - 1] != 0, counts[length - 1] > 0
+        scores[possible & ~found] += math.log(BACKOFF)
+        at = np.flatnonzero(found)
+        scores[at] = np.log(counts[length - 1][at] / counts[length - 2][at - 1])
+        single[at] = 0
+    return pa.table([docs["doc_id"], docs["half"], pa.array(words.counts, pa.int64()), pa.array(words.sums(scores)),
+                     pa.array(words.sums(single), pa.int64())], names=["doc_id", "half", "n_words", "log_score", "single_words"])
 
 
 def backoff_scores(docs: DataFrame, corpus: DataFrame | None = None, order: int = 3) -> DataFrame:
-    """One row per ``doc_id``: ``n_words``, the sum of its words' natural log scores
-    ``log_score`` and their mean ``mean_log_score``.
-
-    Counts come from all of ``corpus``, by default ``docs`` itself, where every run
-    occurs and no score backs off. If it is another table, words it lacks add
-    nothing but the backoff. Only ``doc_id`` and ``text``
-    are read. Null and blank texts have no words, sum 0 and mean null. Rows with the
-    same doc_id are scored as one document, null ids too. An empty table gives none.
+    """One row per document: ``doc_id``, ``n_words``, the sum of its words' natural log
+    scores ``log_score`` and their mean ``mean_log_score``.
+
+    Counts come from all of ``corpus`` if it is given, otherwise from the half of ``docs``
+    that the document is not in. Where that holds no words at all, the chance of every
+    word is 1 before backoff. Only ``doc_id`` and ``text`` are read. Null and blank texts have no words,
+    sum 0 and mean null. Repeated rows are scored each on their own; rows without an id are
+    kept. An empty table gives no rows.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    exploded = rows.mapInArrow(partial(run_batches, order=order), "doc_id long, run long, n long")
-    found = exploded.join(run_terms(docs if corpus is None else corpus, order), "run").select(
-        "doc_id", F.lit(0).cast("long").alias("n_words"), (F.col("n") * F.col("term")).alias("log_score"))
-    # Without any longer run that occurs, the first word backs off 0 times, the next once, up to order - 1 times.
-    n, steps = word_count(F.col("text")), order - 1
-    backoffs = F.when(n > steps, n * steps - steps * (steps + 1) // 2).otherwise(F.floor(n * (n - 1) / 2))
-    lengths = rows.select("doc_id", n.alias("n_words"), (backoffs * math.log(BACKOFF)).alias("log_score"))
-    return (lengths.unionByName(found).groupBy("doc_id")
-            .agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
-            .withColumn("mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0))))
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")]
+    if corpus is None:
+        rows = docs.select(*columns, half(F.col("text")).alias("half"))
+    else:
+        rows = docs.select(*columns, F.lit(0).alias("half")).unionByName(
+            corpus.select(F.lit(None).cast("long").alias("doc_id"), columns[1], F.lit(1).alias("half")))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // (2 * BLOCK_BYTES) + 1
+    range_bits = max(int(2 * blocks - 1).bit_length(), 1)
+    number = F.pmod(F.xxhash64("doc_id", "text", F.lit("block")), F.lit(blocks))
+    grouped = rows.select("doc_id", "text", "half", (2 * number + F.col("half")).alias("block")).groupBy("block")
+    requests = grouped.applyInArrow(lambda table: ask_for_counts(table, order, range_bits), REQUESTS)
+    answers = requests.groupBy("range").applyInArrow(answer_with_counts, "block long, range int, counts binary")
+    scored = checkpointed(grouped.cogroup(answers.groupBy("block")).applyInArrow(
+        lambda docs, answers: score_block(docs, answers, order), SCORES))
+    words = {r["half"]: r["n"] for r in scored.groupBy("half").agg(F.sum("n_words").alias("n")).collect()}
+    others = F.when(F.col("half") == 0, math.log(words.get(1) or 1)).otherwise(math.log(words.get(0) or 1))
+    total = F.col("log_score") - F.col("single_words") * others
+    return (scored if corpus is None else scored.filter("half = 0")).select(
+        "doc_id", "n_words", total.alias("log_score"), (total / F.nullif("n_words", F.lit(0))).alias("mean_log_score"))
