@@ -31,6 +31,9 @@ from sponsorlab.session import checkpointed, ship_package
 BACKOFF = 0.4
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 12 << 20
+#: Bits that tell the runs of a range apart. A range holds a few million of them at any size of
+#: the corpus, so about one absent run in a million is taken for one that occurs.
+KEY_BITS = 42
 
 
 def half(text: Column) -> Column:
@@ -53,9 +56,14 @@ def word_runs(words: Words, order: int) -> list[np.ndarray]:
     return runs
 
 
-def pack(hashes: np.ndarray) -> tuple[int, bytes]:
-    """Sorted hashes as differences, in as few bytes each as the largest one needs."""
-    steps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8")
+def run_keys(runs: list[np.ndarray], range_bits: int) -> np.ndarray:
+    """Hashes cut to the bits of their range and ``KEY_BITS`` more."""
+    return np.concatenate(runs) >> np.uint64(max(64 - range_bits - KEY_BITS, 0))
+
+
+def pack(keys: np.ndarray) -> tuple[int, bytes]:
+    """Sorted keys as differences, in as few bytes each as the largest one needs."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype("<u8")
     width = max((int(steps.max()).bit_length() + 7) // 8, 1)
     return width, steps.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
@@ -67,51 +75,64 @@ def unpack(width: int, data: bytes) -> np.ndarray:
     return np.cumsum(padded.view("<u8").ravel(), dtype=np.uint64)
 
 
-REQUESTS = "range int, block long, half int, width int, hashes binary, counts binary"
+def pack_counts(counts: np.ndarray) -> bytes:
+    """A byte per count; those from 255 on follow in full."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype("<u8").tobytes()
+
+
+def unpack_counts(data: bytes, size: int) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, size).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, "<u8", offset=size)
+    return counts
+
+
+REQUESTS = "range int, block long, half int, width int, keys binary, counts binary"
 
 
 def ask_for_counts(table: pa.Table, order: int, range_bits: int) -> pa.Table:
     """The runs of a block and how often it has them, by range of hashes."""
-    runs = np.concatenate(word_runs(split_words(table["text"].combine_chunks()), order))
-    hashes, counts = np.unique(runs, return_counts=True)
-    ranges = (hashes >> np.uint64(64 - range_bits)).astype(np.int64)
-    cuts = np.concatenate(([0], np.flatnonzero(np.diff(ranges)) + 1, [len(hashes)])) if len(hashes) else [0]
+    runs = word_runs(split_words(table["text"].combine_chunks()), order)
+    keys, counts = np.unique(run_keys(runs, range_bits), return_counts=True)
+    inside = np.uint64(min(KEY_BITS, 64 - range_bits))
+    ranges = (keys >> inside).astype(np.int64)
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(ranges)) + 1, [len(keys)])) if len(keys) else [0]
     block, side = table["block"][0].as_py(), table["half"][0].as_py()
     out = []
     for start, end in zip(cuts[:-1], cuts[1:]):
         first = ranges[start]
-        width, packed = pack(hashes[start:end] - (np.uint64(first) << np.uint64(64 - range_bits)))
-        out.append((int(first), block, side, width, packed, counts[start:end].astype("<u4").tobytes()))
+        width, packed = pack(keys[start:end] - (np.uint64(first) << inside))
+        out.append((int(first), block, side, width, packed, pack_counts(counts[start:end])))
     columns = list(zip(*out)) or [[]] * 6
     return pa.table([pa.array(c, t) for c, t in zip(columns, (
         pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-        names=["range", "block", "half", "width", "hashes", "counts"])
+        names=["range", "block", "half", "width", "keys", "counts"])
 
 
 def answer_with_counts(table: pa.Table) -> pa.Table:
-    """For every request of a range, the counts of its hashes in the other half."""
-    asked = [unpack(w, h) for w, h in zip(table["width"].to_pylist(), table["hashes"].to_pylist())]
-    sizes = np.array([len(hashes) for hashes in asked])
+    """For every request of a range, the counts of its runs in the other half."""
+    asked = [unpack(width, keys) for width, keys in zip(table["width"].to_pylist(), table["keys"].to_pylist())]
+    sizes = np.array([len(keys) for keys in asked])
     sides = np.repeat(table["half"].to_numpy(), sizes)
-    counts = np.concatenate([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()])
+    counts = np.concatenate([unpack_counts(data, size) for data, size in zip(table["counts"].to_pylist(), sizes)])
     distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.stack([np.bincount(place, np.where(sides == side, counts, 0), len(distinct)) for side in (0, 1)])
-    answers = np.split(totals[1 - sides, place].astype("<u8"), np.cumsum(sizes)[:-1])
-    return pa.table([table["block"], table["range"], pa.array([a.tobytes() for a in answers], pa.binary())],
-                    names=["block", "range", "counts"])
+    answers = np.split(totals[1 - sides, place].astype(np.int64), np.cumsum(sizes)[:-1])
+    return pa.table([table["block"], table["range"], pa.array(sizes, pa.int64()), pa.array(map(pack_counts, answers), pa.binary())],
+                    names=["block", "range", "size", "counts"])
 
 
 SCORES = "doc_id long, half int, n_words long, log_score double, single_words long"
 
 
-def score_block(docs: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+def score_block(docs: pa.Table, answers: pa.Table, order: int, range_bits: int) -> pa.Table:
     """Sums of log scores by document, without the size of the corpus, which
     ``single_words`` of its words have to be divided by."""
     words = split_words(docs["text"].combine_chunks())
     runs = word_runs(words, order)
-    _, place = np.unique(np.concatenate(runs), return_inverse=True)
-    parts = answers.sort_by("range")["counts"].to_pylist()
-    counts = (np.frombuffer(b"".join(parts), "<u8")[place] if parts else np.zeros(0)).astype(float).reshape(order, -1)
+    _, place = np.unique(run_keys(runs, range_bits), return_inverse=True)
+    answers = answers.sort_by("range")
+    parts = [unpack_counts(data, size) for data, size in zip(answers["counts"].to_pylist(), answers["size"].to_pylist())]
+    counts = (np.concatenate(parts)[place] if parts else np.zeros(0)).astype(float).reshape(order, -1)
     counts[np.stack(runs) == 0] = 0
     scores = np.log(np.maximum(counts[0], 1))
     single = np.ones(len(scores), np.int64)
@@ -149,9 +170,9 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame | None = None, order: int
     number = F.pmod(F.xxhash64("doc_id", "text", F.lit("block")), F.lit(blocks))
     grouped = rows.select("doc_id", "text", "half", (2 * number + F.col("half")).alias("block")).groupBy("block")
     requests = grouped.applyInArrow(lambda table: ask_for_counts(table, order, range_bits), REQUESTS)
-    answers = requests.groupBy("range").applyInArrow(answer_with_counts, "block long, range int, counts binary")
+    answers = requests.groupBy("range").applyInArrow(answer_with_counts, "block long, range int, size long, counts binary")
     scored = checkpointed(grouped.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda docs, answers: score_block(docs, answers, order), SCORES))
+        lambda docs, answers: score_block(docs, answers, order, range_bits), SCORES))
     words = {r["half"]: r["n"] for r in scored.groupBy("half").agg(F.sum("n_words").alias("n")).collect()}
     others = F.when(F.col("half") == 0, math.log(words.get(1) or 1)).otherwise(math.log(words.get(0) or 1))
     total = F.col("log_score") - F.col("single_words") * others

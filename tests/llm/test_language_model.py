@@ -2,6 +2,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,13 @@ def test_another_corpus_gives_the_counts(make_docs):
     assert [rows[i] for i in range(len(texts))] == pytest.approx([plain_score(t, 3, corpus) for t in texts], abs=1e-6)
 
 
+def test_packed_keys_and_counts_come_back():
+    keys = np.unique(np.random.default_rng(3).integers(0, 1 << 42, 1000, np.uint64))
+    counts = np.array([0, 1, 254, 255, 256, 1 << 40])
+    assert (language_model.unpack(*language_model.pack(keys)) == keys).all()
+    assert (language_model.unpack_counts(language_model.pack_counts(counts), 6) == counts).all()
+
+
 def test_repeated_rows_and_empty_tables(make_docs):
     rows = backoff_scores(make_docs([(1, "a b"), (1, "a b"), (None, "c")])).collect()
     assert sorted((r.doc_id or 0, r.n_words) for r in rows) == [(0, 1), (1, 2), (1, 2)]
