@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from sponsorlab.session import ship_package
 
 #: Rows of the id matrix that are handed to Spark at once.
 BATCH_ROWS = 512
+#: Bytes of text packed together. Larger blocks repeat more words, so fewer need encoding.
+BLOCK_BYTES = 16 << 20
 
 
 class OpenRows:
@@ -76,26 +80,60 @@ def best_fit(sizes: np.ndarray, length: int) -> list[list[int]]:
     return packed
 
 
+def word_parts(vocabulary: pa.Array, tokenizer) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Texts whose tokens in a row are those of the words: the distinct texts, the
+    texts of all words, and how many each word has.
+
+    Words of letters only lose a period or comma at their end, which becomes a text
+    of its own, and take ASCII letters in lower case, each if the tokenizer does so,
+    too. Fewer texts are left to encode. Other words stay whole.
+    """
+    def apart(mark: str) -> bool:
+        return len(tokenizer.pre_tokenizer.pre_tokenize_str("a" + mark)) == 2 if tokenizer.pre_tokenizer else False
+
+    marks = "".join(filter(apart, ".,"))
+    cut = pc.match_substring_regex(vocabulary, rf"^\pL+[{marks}]$") if marks else pa.array(np.zeros(len(vocabulary), bool))
+    shorter = pc.if_else(cut, pc.utf8_slice_codeunits(vocabulary, 0, -1), vocabulary)
+    if tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a":
+        shorter = pc.if_else(pc.match_substring_regex(shorter, r"^\pL+$"), pc.ascii_lower(shorter), shorter)
+    ends = pc.utf8_slice_codeunits(vocabulary.filter(cut), -1)
+    coded = pa.concat_arrays([shorter, ends]).dictionary_encode()
+    codes = coded.indices.to_numpy(zero_copy_only=False)
+    after = np.flatnonzero(cut.to_numpy(zero_copy_only=False)) + 1
+    return coded.dictionary, np.insert(codes[:len(vocabulary)], after, codes[len(vocabulary):]), 1 + np.bincount(
+        after - 1, minlength=len(vocabulary))
+
+
+def picked_runs(values: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """``values`` are runs of the given ``sizes``; those at ``picks``, in a row."""
+    starts, counts = (np.cumsum(sizes) - sizes)[picks], sizes[picks]
+    ends = np.cumsum(counts)
+    return values[np.repeat(starts - ends + counts, counts) + np.arange(counts.sum())]
+
+
 def encode_block(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text's ids begin and end.
-    Each distinct word is encoded once."""
+    Each distinct part of a word is encoded once."""
     words = split_words(texts)
-    encoded = []
-    for start in range(0, len(words.vocabulary), ENCODE_WORDS):
-        part = words.vocabulary.slice(start, ENCODE_WORDS).to_pylist()
-        encoded += [e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.int64, int(sizes.sum()))
-    starts, counts = (np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids]
-    ends = np.concatenate(([0], np.cumsum(counts)))
-    ids = flat[np.repeat(starts - ends[:-1], counts) + np.arange(ends[-1])]
-    return ids, ends[words.bounds]
+    distinct, parts, n_parts = word_parts(words.vocabulary, tokenizer)
+    encoded = [np.zeros(0, np.int32)]
+    sizes = np.zeros(len(distinct), np.int64)
+    for start in range(0, len(distinct), ENCODE_WORDS):
+        found = [e.ids for e in tokenizer.encode_batch_fast(
+            distinct.slice(start, ENCODE_WORDS).to_pylist(), add_special_tokens=False)]
+        sizes[start:start + len(found)] = list(map(len, found))
+        encoded.append(np.fromiter(chain.from_iterable(found), np.int32))
+    of_words = picked_runs(np.concatenate(encoded), sizes, parts)
+    firsts = np.cumsum(n_parts) - n_parts
+    sizes = np.add.reduceat(sizes[parts], firsts) if len(parts) else np.zeros(0, np.int64)
+    ends = np.concatenate(([0], np.cumsum(sizes[words.ids])))
+    return picked_runs(of_words, sizes, words.ids), ends[words.bounds]
 
 
 def pack_batches(batches: Iterator[pa.RecordBatch], definition: str, length: int) -> Iterator[pa.RecordBatch]:
     tokenizer = load_tokenizer(definition)
     width = np.dtype("<u2") if tokenizer.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
         ids, bounds = encode_block(block.column("text"), tokenizer)
         pieces = -(-np.diff(bounds) // length)
         docs = np.repeat(np.arange(block.num_rows), pieces)

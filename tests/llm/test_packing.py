@@ -27,7 +27,8 @@ def test_pieces_go_where_they_fit_best():
 def test_round_trip(make_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    texts = [None, "", " ", "one", *(prose(n, 3 + 17 * n) for n in range(20)), prose(50, 3000), "one"]
+    texts = [None, "", " ", "one", *(prose(n, 3 + 17 * n) for n in range(20)), prose(50, 3000), "one",
+             "It's <|endoftext|> don't! It's. Oak, OAK. oak.. 7. a<|ENDOFTEXT|> Été, e\u0301t\u00e9 \u0301a ΣΑΣ \u00a012,5\u3000x 'S" + chr(7)]
     pieces = defaultdict(dict)
     for r in packing.packed_sequences(make_docs(texts), path, length=256).collect():
         tokens, positions = np.frombuffer(r.tokens, "<u2"), np.frombuffer(r.positions, "<u4")
