@@ -29,7 +29,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sponsorlab.llm.joins import sized
+from sponsorlab.llm.joins import row_key, sized, without_rows
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -112,20 +112,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Reads ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of the
     benchmark; other columns are ignored. Null texts and texts of fewer than five
     words have no shingles and match nothing. Repeated rows, of either table, give
-    the same result as one. Documents without a leak have no row; an empty table
-    gives none.
+    the same result as one. Texts are searched one by one, also where they share a
+    ``doc_id``; an id, null included, then has one row per item found in any of them.
+    Documents without a leak have no row; an empty table gives none.
     """
+    docs = docs.select("doc_id", "text", row_key().alias("row_key"))
     items = benchmark.select("item_id", shingles(F.col("text")).alias("item")).filter("size(item) > 0").distinct()
     items = sized(items.withColumns({"length": F.size("item"), "item_bits": simhash(F.col("item"))}), limit=100_000)
     anchors = sized(items.select("length", F.posexplode("item").alias("item_place", "shingle")).distinct())
 
     # Only documents with enough hits are shingled again, to cut their windows.
-    hits = docs.select("doc_id", F.posexplode(shingles(F.col("text"))).alias("place", "shingle")).join(anchors, "shingle")
-    near = hits.groupBy(F.col("doc_id").alias("hit_id"), "length").agg(
+    hits = docs.select("row_key", F.posexplode(shingles(F.col("text"))).alias("place", "shingle")).join(anchors, "shingle")
+    near = hits.groupBy(F.col("row_key").alias("hit_key"), "length").agg(
         F.sort_array(F.collect_set(F.col("place") - F.col("item_place"))).alias("aligned"),
         F.sort_array(F.collect_set("place")).alias("places"))
     near = sized(near.filter(F.size("places") >= LEAST_SIMILARITY * F.col("length")), limit=100_000)
-    own = docs.join(near, docs["doc_id"] == near["hit_id"]).select(
+    own = docs.join(near, docs["row_key"] == near["hit_key"]).select(
         "doc_id", "length", "aligned", "places", shingles(F.col("text")).alias("own"))
     windows = own.select("doc_id", "length", "own", F.explode(window_starts(
         F.col("aligned"), F.col("places"), F.size("own"), F.col("length"))).alias("first_word")).select(
@@ -141,3 +143,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .filter(F.col("similarity") >= LEAST_SIMILARITY))
     best = F.max_by(F.struct("first_word", "distance", "similarity"), F.struct("similarity", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that contain no item of the benchmark, with all columns.
+    Each row is judged by its own text, also where rows share a ``doc_id`` or have none."""
+    return without_rows(docs, benchmark_leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sponsorlab.session import checkpointed
@@ -13,9 +13,21 @@ BROADCAST_ROWS = 1_000_000
 
 def sized(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``rows``, written to the checkpoint folder and counted. Up to ``limit`` of
-    them are marked for a broadcast join; more are left to a shuffled one."""
+    them are marked for a broadcast join; more for a shuffled one, whatever Spark
+    takes their size to be."""
     rows = checkpointed(rows)
-    return F.broadcast(rows) if rows.count() <= limit else rows
+    return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
+
+
+def row_key() -> Column:
+    """A hash of ``doc_id`` and ``text``. It tells documents apart that share an id or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without_rows(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not among the values of ``removed``'s ``doc_id``."""
+    gone = sized(removed.select(F.col("doc_id").alias("removed_key")).distinct())
+    return docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["removed_key"], "left_anti")
 
 
 def without(docs: DataFrame, removed: DataFrame) -> DataFrame:

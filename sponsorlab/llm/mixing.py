@@ -120,7 +120,7 @@ def stream_positions(docs: DataFrame) -> DataFrame:
     its source ``place``, as ``start``. ``place``, ``chunk`` and ``number`` tell rows
     apart, repeated ones too."""
     chunks = max(1, docs.count() // CHUNK_ROWS)
-    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
+    docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(chunks)))
     earlier = Window.partitionBy("place").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = docs.groupBy("place", "chunk").agg(F.sum("size").alias("n")).select(
         "place", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
@@ -154,7 +154,8 @@ def taken_passages(sized: DataFrame, weights: list[int], share: float, most_repe
         F.count("*").alias("uses"), F.min("shard").alias("shard"))
     first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0))
     last = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), F.col("size"))
-    return parts.join(uses, ["place", "block"], "left").select(
+    # Spark takes the slots, unfolded from a few rows, for a tiny table; a broadcast would grow with the mix.
+    return parts.join(uses.hint("merge"), ["place", "block"], "left").select(
         *DOCUMENT, "source_size", "target", first.alias("first"), last.alias("last"),
         F.coalesce("uses", F.lit(0)).alias("uses"), "shard")
 
@@ -191,8 +192,8 @@ def mixed_documents(docs: DataFrame, weights: list[int] = (3, 1, 2), share: floa
     columns differ, one row's values stand for all. An empty table stays empty.
     """
     sized = document_sizes(docs)
-    own_key = {"own_id": F.col("doc_id").cast("long"), "own_key": F.xxhash64("text")}
-    keyed = docs.withColumns(own_key)
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("own_id"),
+                        F.xxhash64("text").alias("own_key"))
     repeated = checkpointed(sized.groupBy("doc_id", "text_key").count().filter("count > 1")
                             .select(F.col("doc_id").alias("again_id"), F.col("text_key").alias("again_key")))
     if repeated.count():
@@ -204,13 +205,14 @@ def mixed_documents(docs: DataFrame, weights: list[int] = (3, 1, 2), share: floa
               .groupBy(*DOCUMENT, "turn")
               .agg(F.sum(F.col("last") - F.col("first")).alias("words"),
                    F.sort_array(F.collect_list(F.struct("first", "last"))).alias("parts"))
-              .select(F.col("doc_id").alias("mixed_id"), F.col("text_key").alias("mixed_key"), "parts", (F.col("words") == F.col("size")).alias("whole")))
-    words = F.regexp_extract_all(F.col("text"), F.lit(WORD), F.lit(0))
+              .select(F.col("doc_id").alias("mixed_id"), F.col("text_key").alias("mixed_key"), "parts",
+                      (F.col("words") == F.col("size")).alias("whole")))
+    words = F.regexp_extract_all(F.col("row")["text"], F.lit(WORD), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
         "all_words", (p["first"] + 1).cast("int"), (p["last"] - p["first"]).cast("int")))), " ")
     joined = keyed.join(passes, F.col("own_id").eqNullSafe(F.col("mixed_id")) & (
         F.col("own_key") == F.col("mixed_key"))).withColumn(
         "all_words", F.when(~F.col("whole"), words))
-    text = F.when(F.col("whole"), F.col("text")).otherwise(cut)
+    text = F.when(F.col("whole"), F.col("row")["text"]).otherwise(cut)
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return joined.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in docs.columns))
+    return joined.select(*(changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns))

@@ -193,10 +193,14 @@ def fingerprint_groups(docs: DataFrame, shingle_words: int, radius: int) -> Data
     found = checkpointed(fingerprints(docs, shingle_words))
     distinct = found.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(distinct, radius))
-    classes = (distinct.join(roots, distinct["bits"] == roots["node"], "left")
-               .select("bits", "first_id", F.coalesce("root", "bits").alias("root")))
-    named = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return found.join(classes.join(named, "root").select("bits", "root", "component_id"), "bits")
+    # Written tables on both sides of a join let Spark split the rows of a very large group.
+    linked = checkpointed(distinct.join(roots, distinct["bits"] == roots["node"]).select("bits", "first_id", "root"))
+    named = checkpointed(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    linked = linked.join(named, "root").select(F.col("bits").alias("linked_bits"), "root", "component_id")
+    classes = checkpointed(distinct.join(linked, distinct["bits"] == linked["linked_bits"], "left").select(
+        "bits", F.coalesce("root", "bits").alias("root"),
+        F.when(F.col("root").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id")))
+    return found.join(classes, "bits")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -224,10 +228,10 @@ def first_of_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
         return first
 
     # The id alone doesn't tell which group such a row is in, but its text does.
-    rows = docs.join(repeated, docs["doc_id"] == repeated["repeated_id"], "left_semi").withColumn(
-        "text_key", F.xxhash64("text"))
+    rows = docs.join(repeated, docs["doc_id"] == repeated["repeated_id"], "left_semi").select(
+        F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = fingerprints(rows.select(F.col("text_key").alias("doc_id"), "text"), shingle_words).distinct()
     keys = texts.join(groups.filter("doc_id = component_id").select("bits", "root", "component_id").distinct(), "bits").select(
         F.col("doc_id").alias("group_text"), F.col("root").alias("group_root"), F.col("component_id").alias("group_id"))
     kept = rows.join(keys, (F.col("text_key") == F.col("group_text")) & (F.col("doc_id") == F.col("group_id")))
-    return first.unionByName(kept.dropDuplicates(["doc_id", "group_root"]).select(docs.columns))
+    return first.unionByName(kept.dropDuplicates(["doc_id", "group_root"]).select("row.*"))

@@ -150,16 +150,19 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
 def with_slots(rows: DataFrame) -> DataFrame:
     """Number the rows of every ``shard`` from 0 without gaps, as ``slot``.
 
-    Rows are dealt to chunks by a hash of their ``doc_id``; a chunk's rows are
+    Rows are dealt to chunks by a hash of their values; a chunk's rows are
     numbered in one task and start after those of the chunks before it, so a
-    shard is never gathered in one place.
+    shard is never gathered in one place. A column ``slot`` is replaced; the others
+    keep their names and values.
     """
+    rows = rows.drop("slot")
+    values = [F.col(c) for c in ("doc_id", *sorted(set(rows.columns) - {"doc_id", "shard"}))]
     chunks = max(1, rows.count() // NUMBERING_ROWS)
-    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)))
+    rows = rows.select("shard", F.struct(*values).alias("values"), F.struct("*").alias("row"),
+                       F.pmod(F.xxhash64(*values), F.lit(chunks)).alias("chunk"))
     before = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = rows.groupBy("shard", "chunk").agg(F.count("*").alias("n")).select(
         "shard", "chunk", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    own = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("doc_id", *sorted(
-        c for c in rows.columns if c not in ("shard", "chunk", "doc_id")))) - 1
-    return (rows.withColumn("slot", own).join(offsets, ["shard", "chunk"])
-            .withColumn("slot", F.col("slot") + F.col("offset")).drop("chunk", "offset"))
+    own = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("values")) - 1
+    return (rows.withColumn("own", own).join(offsets, ["shard", "chunk"])
+            .select("row.*", (F.col("own") + F.col("offset")).alias("slot")))

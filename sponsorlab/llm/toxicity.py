@@ -31,6 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sponsorlab.llm.joins import row_key, without_rows
 from sponsorlab.llm.wordblocks import split_words, text_blocks
 from sponsorlab.session import checkpointed, ship_package
 
@@ -172,7 +173,7 @@ def severity_batches(batches: Iterator[pa.RecordBatch], model: SeverityModel) ->
         above = 1 / (1 + np.exp(np.clip(model.thresholds - margin[:, None], -30, 30)))
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array(above.sum(axis=1)), pa.array(above[:, 0]),
-             pa.array((above >= 0.5).sum(axis=1), pa.int32())], ["doc_id", "severity", "toxic_chance", "grade"])
+             pa.array((above > 0.5).sum(axis=1), pa.int32())], ["doc_id", "severity", "toxic_chance", "grade"])
 
 
 def severities(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> DataFrame:
@@ -185,7 +186,12 @@ def severities(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
     speaks against. Repeated rows are scored each on their own. Where the labels
     don't allow a model, severity and chance are null and no document is toxic.
     """
-    model = fit_severity(docs, labels, fit_docs)
+    return score_severity(docs, fit_severity(docs, labels, fit_docs))
+
+
+def score_severity(docs: DataFrame, model: SeverityModel | None) -> DataFrame:
+    """``severities`` by a fitted model, or by none."""
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if model is None:
         return rows.select("doc_id", F.lit(None).cast("double").alias("severity"),
@@ -194,3 +200,11 @@ def severities(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
     scored = rows.mapInArrow(partial(severity_batches, model=model),
                              "doc_id long, severity double, toxic_chance double, grade int")
     return scored.withColumn("toxic", F.col("grade") > 0)
+
+
+def harmless_documents(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> DataFrame:
+    """The rows of ``docs`` that are not toxic, with all columns. Each row is judged by
+    its own text, also where rows share a ``doc_id`` or have none."""
+    model = fit_severity(docs, labels, fit_docs)
+    found = score_severity(docs.select(row_key().alias("doc_id"), "text"), model)
+    return without_rows(docs, found.filter("toxic"))
