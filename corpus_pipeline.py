@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sponsorlab.llm import decontamination, mixing, near_dedup, sharding, toxicity
-from sponsorlab.llm.joins import without
 from sponsorlab.session import run_dir
 from sponsorlab.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are toxic more likely than not."""
-    found = toxicity.severities(docs, read_table(spark, root, "labels"))
-    return without(docs, found.filter("toxic"))
+    return toxicity.harmless_documents(docs, read_table(spark, root, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -24,7 +22,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a passage of the table ``benchmark``."""
-    return without(docs, decontamination.benchmark_leaks(docs, read_table(spark, root, "benchmark")))
+    return decontamination.clean_documents(docs, read_table(spark, root, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
