@@ -119,10 +119,10 @@ def encode_block(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     encoded = [np.zeros(0, np.int32)]
     sizes = np.zeros(len(distinct), np.int64)
     for start in range(0, len(distinct), ENCODE_WORDS):
-        found = [e.ids for e in tokenizer.encode_batch_fast(
-            distinct.slice(start, ENCODE_WORDS).to_pylist(), add_special_tokens=False)]
-        sizes[start:start + len(found)] = list(map(len, found))
-        encoded.append(np.fromiter(chain.from_iterable(found), np.int32))
+        found = tokenizer.encode_batch_fast(distinct.slice(start, ENCODE_WORDS).to_pylist(), add_special_tokens=False)
+        sizes[start:start + len(found)] = np.fromiter(map(len, found), np.int64)
+        # One list of ids at a time: many at once keep Python's garbage collector busy.
+        encoded.append(np.fromiter(chain.from_iterable(e.ids for e in found), np.int32))
     of_words = picked_runs(np.concatenate(encoded), sizes, parts)
     firsts = np.cumsum(n_parts) - n_parts
     sizes = np.add.reduceat(sizes[parts], firsts) if len(parts) else np.zeros(0, np.int64)
