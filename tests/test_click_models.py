@@ -78,3 +78,16 @@ def test_sweep_sample_takes_the_nearest_whole_number(spark):
     rows = spark.range(70).select(F.col("id").alias("impression_id"), F.when(F.col("id") < 50, "train").otherwise("val").alias("split"))
     sizes = {r["split"]: r["count"] for r in deep.sweep_sample(rows).groupBy("split").count().collect()}
     assert sizes == {"train": 8, "val": 3}  # 7.5 and 3
+
+
+def test_models_trained_side_by_side_equal_those_trained_alone(spark):
+    rows = spark.createDataFrame([(i, i % 5, float(i % 7), i * i % 3 % 2, float(i * i % 3 % 2)) for i in range(120)],
+                                 "impression_id long, i0 long, d0 double, click int, label double").repartition(2, "impression_id").cache()
+    specs = [DF.Spec([("a", 5)], 1, dim=2, hidden=hidden, dropout=0.1) for hidden in ((3,), (6, 4))]
+    together = deep.train_side_by_side(rows, rows, specs, max_epochs=2)
+    for spec, (params, history, best_epoch) in zip(specs, together):
+        alone = deep.train_deepfm(rows, rows, spec, max_epochs=2)
+        assert best_epoch == alone[2] and len(history) == 2
+        assert np.array(history, float) == pytest.approx(np.array(alone[1], float))
+        assert all(params[name] == pytest.approx(alone[0][name]) for name in params)
+    rows.unpersist()
