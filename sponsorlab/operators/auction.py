@@ -151,19 +151,18 @@ def policy_order(policy: Column, seed: int = 42) -> list[Column]:
 def clear_under_policies(candidates: DataFrame, policies: list[str] = RANKING_POLICIES, slots: int = 3,
                          seed: int = 42) -> DataFrame:
     """Winners of every request under each ranking policy; every policy prices
-    on bid * ctr. The log is hash-partitioned by request once; policies are
-    fanned out after the shuffle, and the (request, policy) window reuses that
-    partitioning, so the fan-out never multiplies shuffle volume."""
-    per_request = eligible(candidates).repartition("request_id")
-    fanned = per_request.withColumn("policy", F.explode(F.array(*[F.lit(p) for p in policies])))
+    on bid * ctr. The log should be partitioned by request, as ``load_candidates``
+    leaves it: the (request, policy) window reuses that partitioning, so the
+    fan-out never multiplies shuffle volume."""
+    fanned = eligible(candidates).withColumn("policy", F.explode(F.array(*[F.lit(p) for p in policies])))
     ranked = rank_ads(fanned, order=policy_order(F.col("policy"), seed), by=("request_id", "policy"))
     return price_ranked(ranked, slots=slots)
 
 
 def clear_weighted(candidates: DataFrame, weights: list[float], slots: int = 3) -> DataFrame:
-    """Winners when ranking and pricing on bid^(1-w) * ctr^w, for each weight w."""
-    per_request = eligible(candidates).repartition("request_id")
-    fanned = per_request.withColumn("weight", F.explode(F.array(*[F.lit(float(w)) for w in weights])))
+    """Winners when ranking and pricing on bid^(1-w) * ctr^w, for each weight w.
+    The log should be partitioned by request, as for ``clear_under_policies``."""
+    fanned = eligible(candidates).withColumn("weight", F.explode(F.array(*[F.lit(float(w)) for w in weights])))
     s = F.pow(F.col("bid"), F.lit(1.0) - F.col("weight")) * F.pow(F.col("predicted_ctr"), F.col("weight"))
     ranked = rank_ads(fanned, score=s, by=("request_id", "weight"))
     return price_ranked(ranked, slots=slots)

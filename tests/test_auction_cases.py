@@ -159,3 +159,15 @@ def test_ranking_independent_of_file_layout(spark, small_root):
         .write.parquet(os.path.join(shuffled, "auction_candidates.parquet"))
     for job in (AP.rank_ads, AP.gsp_prices, AP.clear_auctions):
         assert sorted(job(spark, small_root).collect()) == sorted(job(spark, shuffled).collect())
+
+
+def test_a_long_log_is_cut_into_more_tasks_and_shuffled_once(spark, mid_root, monkeypatch):
+    from sponsorlab.operators.auction import clear_weighted
+    from sponsorlab.sources import tables
+
+    monkeypatch.setattr(tables, "CANDIDATES_PER_TASK", 1000)
+    log = tables.load_candidates(spark, mid_root)
+    rows = tables.read_table(spark, mid_root, "auction_candidates").count()
+    assert log.rdd.getNumPartitions() == rows // 1000
+    plan = clear_weighted(log, [0.0, 1.0])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(request_id") == 1
