@@ -17,7 +17,7 @@ from sponsorlab.sources.tables import current_budgets, load_candidates, read_dis
 
 def _policy_totals(wins: DataFrame, by: list[str]) -> DataFrame:
     return wins.groupBy(*by).agg(
-        F.countDistinct("request_id").alias("requests"), F.count(F.lit(1)).alias("impressions"),
+        F.count(F.when(F.col("position") == 1, F.col("request_id"))).alias("requests"), F.count(F.lit(1)).alias("impressions"),
         F.sum("price").alias("revenue"), F.sum("predicted_ctr").alias("expected_clicks"))
 
 
