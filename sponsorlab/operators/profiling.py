@@ -152,14 +152,15 @@ def ad_kpis(impressions: DataFrame, top_k: int = 10) -> DataFrame:
     return kpis(impressions, "all", None).unionByName(kpis(impressions, "cuisine", "campaign_cuisine")).unionByName(top)
 
 
-def approx_campaign_reach(impressions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per campaign and day: exact impressions and HyperLogLog++ reach. HLL
-    sketches merge map-side, so a campaign with a third of all rows costs one
-    small sketch per task."""
+def approx_campaign_reach(impressions: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per campaign and day: exact impressions and HyperLogLog reach. Sketches
+    merge map-side, so a campaign with a third of all rows costs one sketch per
+    task. A sketch grows with its users, so the many small groups stay small; the
+    error of a full one is about 1 / sqrt(2 ** log_registers)."""
     i = impressions.filter(F.col("user_id").isNotNull()).withColumn("day", F.to_date("ts"))
     return i.groupBy("campaign_id", "day").agg(
         F.count(F.lit(1)).cast("bigint").alias("impressions"),
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).cast("bigint").alias("reach"))
 
 
 def approx_price_quantiles(notices: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -41,3 +41,9 @@ def test_price_quantiles_are_prices_near_target_rank(spark, mid_root):
             # With fewer rows than the summary's accuracy the answer is the exact
             # order statistic: the smallest price whose rank reaches q * n.
             assert v == ps[max(0, math.ceil(q * n) - 1)]
+
+
+def test_small_groups_have_small_sketches(spark, mid_root):
+    plan = PR.approx_campaign_reach(spark, mid_root)._jdf.queryExecution().toString()
+    # A sketch that grows with its users, not one of fixed size for every campaign and day.
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
