@@ -78,7 +78,7 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, block_bytes=4 << 20):
+    for block in text_blocks(batches, block_bytes=1 << 20):
         hashes = [shingle_hashes(t, shingle_words) for t in block.column("text").to_pylist()]
         counts = np.array([len(h) for h in hashes], np.int64)
         flat = np.fromiter((x for h in hashes for x in h), np.uint64, int(counts.sum()))

@@ -44,6 +44,8 @@ STEM_LETTERS = (5, 6, 7)
 #: Fewer labelled texts with a feature say nothing about it.
 LEAST_TEXTS = 5
 STEPS = 400
+#: Bytes of text handled at once. Each word takes some hundred bytes more in the arrays of its features.
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def feature_counts(texts: pa.Array, kept: np.ndarray | None) -> tuple[np.ndarray
 
 
 def feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
         docs, features, counts = feature_counts(block.column("text"), None)
         yield pa.RecordBatch.from_arrays(
             [block.column("doc_id").take(pa.array(docs)), block.column("toxic").take(pa.array(docs)),
@@ -167,7 +169,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -
 
 
 def severity_batches(batches: Iterator[pa.RecordBatch], model: SeverityModel) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
         docs, features, counts = feature_counts(block.column("text"), model.features)
         margin = np.bincount(docs, model.weights[features] * np.log2(1 + counts), block.num_rows)
         above = 1 / (1 + np.exp(np.clip(model.thresholds - margin[:, None], -30, 30)))

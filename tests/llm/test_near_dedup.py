@@ -106,3 +106,16 @@ def test_stage_keeps_one_row_of_each_group(spark, make_docs):
     assert kept.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
         [(1, a), (2, b), (3, c), (3, d), (5, prose(5, 300)), (None, a), (None, a)])
+
+
+def test_texts_are_taken_a_megabyte_at_a_time():
+    import pyarrow as pa
+
+    from sponsorlab.llm.near_dedup import fingerprint_batches
+    from sponsorlab.llm.toxicity import SeverityModel, severity_batches
+
+    # Made-up texts of 600,000 characters each.
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(4)), "text": ["word " * 120_000] * 4})
+    model = SeverityModel(np.array([1]), np.array([0.5]), np.array([1.0]))
+    for out in (fingerprint_batches(iter([batch]), 4), severity_batches(iter([batch]), model)):
+        assert [b.num_rows for b in out] == [2, 2]
