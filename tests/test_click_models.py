@@ -23,6 +23,33 @@ def test_a_single_last_row_is_trained_on():
     assert seen == [4, 5, 4, 4, 1]
 
 
+def test_steps_keep_the_precision_of_the_weights():
+    spec = DF.Spec([("a", 3)], 1, dim=2, hidden=(4,), dropout=0.5)
+    params = {name: value.astype(np.float32) for name, value in DF.init_params(spec).items()}
+    logit, *_ = DF.forward(dict(params), spec, np.zeros((6, 1), int), np.ones((6, 1), np.float32), True, np.random.default_rng(1))
+    DF.adam_steps(params, spec, np.zeros((6, 1), int), np.ones((6, 1), np.float32), np.ones(6, np.float32), 0.01, 4, np.random.default_rng(1))
+    assert logit.dtype == np.float32 and {value.dtype for value in params.values()} == {np.dtype(np.float32)}
+
+
+def test_gradients_match_small_changes_of_the_weights():
+    spec, rng = DF.Spec([("a", 5), ("b", 4)], 2, dim=3, hidden=(6, 5), dropout=0.0), np.random.default_rng(5)
+    idx = np.stack([rng.integers(0, 5, 9), 5 + rng.integers(0, 4, 9)], axis=1)
+    dense, clicks = rng.normal(size=(9, 2)), np.arange(9) % 2
+    params = DF.init_params(spec)
+
+    def loss(name, cell, change):
+        moved = {k: v.copy() for k, v in params.items()}
+        moved[name].flat[cell] += change
+        chance = DF.sigmoid(DF.forward(moved, spec, idx, dense, True)[0])
+        return -np.mean(clicks * np.log(chance) + (1 - clicks) * np.log(1 - chance))
+
+    logit, cache, *_ = DF.forward(dict(params), spec, idx, dense, True)
+    gradients = DF.backward(params, spec, cache, (DF.sigmoid(logit) - clicks) / 9, dense)
+    for name, gradient in gradients.items():
+        slopes = [(loss(name, cell, 1e-6) - loss(name, cell, -1e-6)) / 2e-6 for cell in range(params[name].size)]
+        assert np.ravel(gradient) == pytest.approx(slopes, abs=1e-7)
+
+
 def test_weights_are_averaged_by_rows_over_shards(spark, monkeypatch):
     monkeypatch.setattr(DF, "BLOCK_NUMBERS", 7)
     spec = DF.Spec([("a", 5)], 1, dim=2, hidden=(3,), dropout=0.0)
