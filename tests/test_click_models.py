@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sponsorlab.operators import deepfm as DF
+from sponsorlab.operators.design import column_values
 from sponsorlab.plans import deep
 from sponsorlab.sources.runs import store_run, stored_run
 
@@ -23,6 +24,13 @@ def test_a_single_last_row_is_trained_on():
     assert seen == [4, 5, 4, 4, 1]
 
 
+def test_values_of_all_columns_are_found_in_one_pass(spark):
+    rows = spark.createDataFrame([("x", 1), ("x", None), (None, 2), ("y", 1)], "a string, b int")
+    values = column_values(rows, ["a", "b"])
+    assert sorted(tuple(r) for r in values.collect()) == [("a", 0, "x"), ("a", 0, "y"), ("b", 1, "1"), ("b", 1, "2")]
+    assert "Union" not in values._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_steps_keep_the_precision_of_the_weights():
     spec = DF.Spec([("a", 3)], 1, dim=2, hidden=(4,), dropout=0.5)
     params = {name: value.astype(np.float32) for name, value in DF.init_params(spec).items()}
