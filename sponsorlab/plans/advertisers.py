@@ -15,19 +15,25 @@ SLOTS = 3
 def campaign_bid_landscape(spark: SparkSession, root: str) -> DataFrame:
     """Wins, expected clicks and spend of every campaign if it alone had bid less or more.
 
-    A request is cleared again for each campaign in it and each factor. These variants
-    are made after the log is partitioned by request, so only the totals are shuffled.
+    A request is cleared once with the logged bids, and again for each campaign in it and each
+    other factor. These variants are made after the log is partitioned by request, so only
+    the totals are shuffled.
     """
     cands = A.eligible(load_candidates(spark, root)).select("request_id", "cand_seq", "campaign_id", "bid", "predicted_ctr")
     entered = cands.select("request_id", "campaign_id").distinct().groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("requests"))
     rivals = F.collect_set("campaign_id").over(Window.partitionBy("request_id"))
-    variants = (cands.withColumn("rivals", rivals).withColumn("bidder", F.explode("rivals"))
-                .withColumn("factor", F.explode(F.array(*[F.lit(f) for f in BID_FACTORS])))
+    # With the logged bids, the auction is the same for all its campaigns: it has no bidder.
+    logged = F.array(F.struct(F.lit(None).cast("string").alias("bidder"), F.lit(1.0).alias("factor")))
+    factors = F.array(*[F.lit(f) for f in BID_FACTORS if f != 1.0])
+    changed = F.flatten(F.transform("rivals", lambda rival: F.transform(
+        factors, lambda factor: F.struct(rival.alias("bidder"), factor.alias("factor")))))
+    variants = (cands.withColumn("rivals", rivals).withColumn("variant", F.explode(F.concat(logged, changed)))
+                .select("request_id", "cand_seq", "campaign_id", "bid", "predicted_ctr", "variant.*")
                 .withColumn("bid", F.when(F.col("campaign_id") == F.col("bidder"), F.col("bid") * F.col("factor"))
                             .otherwise(F.col("bid"))))
     ranked = A.rank_ads(variants, by=("request_id", "bidder", "factor"))
-    won = A.price_ranked(ranked, slots=SLOTS).filter("campaign_id = bidder").groupBy("campaign_id", "factor").agg(
+    won = A.price_ranked(ranked, slots=SLOTS).filter("bidder is null or campaign_id = bidder").groupBy("campaign_id", "factor").agg(
         F.count(F.lit(1)).alias("impressions"), F.sum("predicted_ctr").alias("expected_clicks"), F.sum("price").alias("spend"))
     worth = read_distinct(spark, root, "campaigns").select("campaign_id", "value_per_click")
     rows = entered.withColumn("factor", F.explode(F.array(*[F.lit(f) for f in BID_FACTORS]))).join(

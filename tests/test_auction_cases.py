@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sponsorlab.operators import auction as A
 from sponsorlab.operators import ledger
 from sponsorlab.operators.ledger import clear_budgeted
+from sponsorlab.plans import advertisers
+from sponsorlab.sources.tables import load_candidates
 
 CAND_SCHEMA = "request_id long, cand_seq int, business_id string, campaign_id string, bid double, predicted_ctr double"
 
@@ -171,3 +173,12 @@ def test_a_long_log_is_cut_into_more_tasks_and_shuffled_once(spark, mid_root, mo
     assert log.rdd.getNumPartitions() == rows // 1000
     plan = clear_weighted(log, [0.0, 1.0])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(request_id") == 1
+
+
+def test_landscape_clears_the_logged_bids_once(spark, small_root, monkeypatch):
+    ranked, rank_ads = [], A.rank_ads
+    monkeypatch.setattr(A, "rank_ads", lambda rows, **options: (ranked.append(rows), rank_ads(rows, **options))[1])
+    advertisers.campaign_bid_landscape(spark, small_root)
+    rows = {r["factor"]: r["count"] for r in ranked[0].groupBy("factor").count().collect()}
+    assert set(rows) == set(advertisers.BID_FACTORS) and rows[0.7] == rows[1.3] > rows[1.0]
+    assert rows[1.0] == A.eligible(load_candidates(spark, small_root)).count()
