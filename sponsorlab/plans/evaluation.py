@@ -13,7 +13,7 @@ from sponsorlab.operators import metrics as M
 from sponsorlab.operators import scoring as S
 from sponsorlab.session import checkpointed, run_dir
 from sponsorlab.sources.files import write_json
-from sponsorlab.sources.tables import load_candidates, read_distinct
+from sponsorlab.sources.tables import load_candidates, read_distinct, read_requests
 
 
 def _impressions(spark, root):
@@ -291,7 +291,7 @@ def sponsored_listings(spark: SparkSession, root: str) -> DataFrame:
     from sponsorlab.operators import auction as A
     from sponsorlab.plans.features import candidate_features
     cands = load_candidates(spark, root)
-    feats = candidate_features(cands, read_distinct(spark, root, "ad_requests"),
+    feats = candidate_features(cands, read_requests(spark, root),
                                read_distinct(spark, root, "businesses"), read_distinct(spark, root, "campaigns"))
     feats = feats.withColumn("time_of_day", F.col("time_of_day").cast("string")) \
         .withColumn("day_of_week", F.col("day_of_week").cast("string"))

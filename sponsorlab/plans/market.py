@@ -12,7 +12,7 @@ from sponsorlab.operators import auction as A
 from sponsorlab.operators.ledger import clear_budgeted
 from sponsorlab.session import run_dir
 from sponsorlab.sources.budgets import BudgetTable
-from sponsorlab.sources.tables import current_budgets, load_candidates, read_distinct, read_table
+from sponsorlab.sources.tables import current_budgets, load_candidates, read_distinct, read_requests, read_table
 
 
 def _policy_totals(wins: DataFrame, by: list[str]) -> DataFrame:
@@ -43,7 +43,7 @@ def daily_lift(spark: SparkSession, root: str) -> DataFrame:
     """Per request day: quality and random revenue and the lift."""
     cands = load_candidates(spark, root)
     wins = A.clear_under_policies(cands, policies=["quality", "random"])
-    days = read_distinct(spark, root, "ad_requests").select("request_id", F.to_date("request_ts").alias("day"))
+    days = read_requests(spark, root).select("request_id", F.to_date("request_ts").alias("day"))
     per = wins.join(days, "request_id").groupBy("day").agg(
         F.sum(F.when(F.col("policy") == "quality", F.col("price"))).alias("quality_revenue"),
         F.sum(F.when(F.col("policy") == "random", F.col("price"))).alias("random_revenue"))
@@ -82,7 +82,7 @@ def clear_auction_batch(spark: SparkSession, root: str) -> DataFrame:
     count, charged in request order; writes the per-win ledger, the campaign
     summary and platform totals, and returns the campaign summary."""
     cands = load_candidates(spark, root).join(
-        read_distinct(spark, root, "ad_requests").select("request_id", "n_slots"), "request_id")
+        read_requests(spark, root).select("request_id", "n_slots"), "request_id")
     budgets = current_budgets(read_table(spark, root, "budget_updates"))
     out = run_dir(spark, "clear_auction_batch")
     ledger = clear_budgeted(cands, budgets)

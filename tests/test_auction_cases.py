@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sponsorlab.operators import auction as A
 from sponsorlab.operators import ledger
 from sponsorlab.operators.ledger import clear_budgeted
-from sponsorlab.plans import advertisers
+from sponsorlab.plans import advertisers, bidding, market
 from sponsorlab.sources.tables import load_candidates
 
 CAND_SCHEMA = "request_id long, cand_seq int, business_id string, campaign_id string, bid double, predicted_ctr double"
@@ -182,3 +182,9 @@ def test_landscape_clears_the_logged_bids_once(spark, small_root, monkeypatch):
     rows = {r["factor"]: r["count"] for r in ranked[0].groupBy("factor").count().collect()}
     assert set(rows) == set(advertisers.BID_FACTORS) and rows[0.7] == rows[1.3] > rows[1.0]
     assert rows[1.0] == A.eligible(load_candidates(spark, small_root)).count()
+
+
+@pytest.mark.parametrize("job", [bidding._opportunities, market.daily_lift])
+def test_requests_are_never_broadcast(spark, small_root, job):
+    plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [request_id" in plan and "BroadcastHashJoin [request_id" not in plan
