@@ -188,3 +188,16 @@ def test_landscape_clears_the_logged_bids_once(spark, small_root, monkeypatch):
 def test_requests_are_never_broadcast(spark, small_root, job):
     plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [request_id" in plan and "BroadcastHashJoin [request_id" not in plan
+
+
+def test_a_very_long_log_is_cut_in_two_steps(spark, mid_root, monkeypatch):
+    from sponsorlab.sources import tables
+
+    whole = sorted(tables.load_candidates(spark, mid_root).collect(), key=str)
+    monkeypatch.setattr(tables, "CANDIDATES_PER_TASK", 1000)
+    monkeypatch.setattr(tables, "UNGATHERED_PARTITIONS", 10)
+    log = tables.load_candidates(spark, mid_root)
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    # Only the first step reads the file.
+    assert "hashpartitioning(request_id" in plan.split("FileScan")[0].rsplit("Exchange", 1)[1] and ", 10)" in plan.rsplit("Exchange", 1)[1]
+    assert log.rdd.getNumPartitions() > 10 and sorted(log.collect(), key=str) == whole
