@@ -44,9 +44,12 @@ def daily_lift(spark: SparkSession, root: str) -> DataFrame:
     cands = load_candidates(spark, root)
     wins = A.clear_under_policies(cands, policies=["quality", "random"])
     days = read_requests(spark, root).select("request_id", F.to_date("request_ts").alias("day"))
-    per = wins.join(days, "request_id").groupBy("day").agg(
-        F.sum(F.when(F.col("policy") == "quality", F.col("price"))).alias("quality_revenue"),
-        F.sum(F.when(F.col("policy") == "random", F.col("price"))).alias("random_revenue"))
+    revenues = ["quality_revenue", "random_revenue"]
+    earned = wins.groupBy("request_id").agg(*[
+        F.sum(F.when(F.col("policy") == name.removesuffix("_revenue"), F.col("price"))).alias(name) for name in revenues])
+    # The log has more partitions than its requests need: both sides are dealt anew.
+    per = earned.repartition("request_id").join(days.repartition("request_id"), "request_id").groupBy("day").agg(
+        *[F.sum(name).alias(name) for name in revenues])
     return per.withColumn("lift", F.when(F.col("random_revenue") > 0, (F.col("quality_revenue") - F.col("random_revenue"))
                                          / F.col("random_revenue")))
 
