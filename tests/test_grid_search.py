@@ -3,6 +3,7 @@
 import numpy as np
 
 from sponsorlab.operators.grid_search import cv_grid, fit_trees
+from sponsorlab.operators.ordered import row_numbers
 
 
 def _rows(n):
@@ -35,3 +36,17 @@ def test_grid_has_a_ranked_row_per_combination(spark):
     found = cv_grid(rows, depths=(1, 3), trees=(5, 20), rates=(0.2,)).orderBy("rank").collect()
     assert [r["rank"] for r in found] == [1, 2, 3, 4]
     assert found[0]["max_depth"] == 3 and found[0]["mean_auc"] > 0.8 and found[-1]["max_depth"] == 1
+
+
+def test_rows_of_a_large_group_stay_spread_when_they_are_ranked(spark):
+    rows = spark.range(3000).selectExpr("id", "id % 10 = 0 AS click", "hash(id) AS place")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranked = row_numbers(rows, ["place"], by=["click"], tie=["id"])
+        plan = ranked._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin [click" in plan
+        found = sorted((r["click"], r["place"], r["id"], r["row_number"]) for r in ranked.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [n for *_, n in found] == [*range(1, 2701), *range(1, 301)]
