@@ -58,6 +58,39 @@ def test_gradients_match_small_changes_of_the_weights():
         assert np.ravel(gradient) == pytest.approx(slopes, abs=1e-7)
 
 
+def test_steps_in_pieces_follow_adam(monkeypatch):
+    monkeypatch.setattr(DF, "STEP_NUMBERS", 7)
+    spec, rng = DF.Spec([("a", 5), ("b", 4)], 2, dim=3, hidden=(6, 5), dropout=0.0), np.random.default_rng(5)
+    idx = np.stack([rng.integers(0, 5, 9), 5 + rng.integers(0, 4, 9)], axis=1)
+    dense, clicks = rng.normal(size=(9, 2)), np.arange(9) % 2
+    plain, stepped = DF.init_params(spec), DF.init_params(spec)
+    DF.adam_steps(stepped, spec, idx, dense, clicks, 0.01, 3, np.random.default_rng(1))
+    m, v = ({k: np.zeros_like(w) for k, w in plain.items()} for _ in range(2))
+    order = np.random.default_rng(1).permutation(9)
+    for t, rows in enumerate((order[:3], order[3:6], order[6:]), 1):
+        logit, cache, *_ = DF.forward(plain, spec, idx[rows], dense[rows], True)
+        for k, g in DF.backward(plain, spec, cache, (DF.sigmoid(logit) - clicks[rows]) / 3, dense[rows]).items():
+            g = g.reshape(plain[k].shape)
+            m[k], v[k] = 0.9 * m[k] + 0.1 * g, 0.999 * v[k] + 0.001 * g * g
+            plain[k] = plain[k] - 0.01 * m[k] / (1 - 0.9 ** t) / (np.sqrt(v[k] / (1 - 0.999 ** t)) + 1e-8)
+    assert all(stepped[k] == pytest.approx(plain[k], abs=1e-9) for k in plain)
+
+
+def test_dropout_leaves_its_share_of_units():
+    left = DF._kept((999, 101), 0.3, np.random.default_rng(1))
+    assert left.shape == (999, 101) and left.mean() == pytest.approx(0.7, abs=0.01)
+
+
+def test_epochs_are_judged_in_single_precision(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, i % 5, float(i % 7), i % 2, float(i % 2)) for i in range(40)],
+                                 "impression_id long, i0 long, d0 double, click int, label double")
+    score_rows, used = DF.score_rows, set()
+    monkeypatch.setattr(DF, "score_rows", lambda rows, spec, params: (used.update(w.dtype for w in params.values()),
+                                                                      score_rows(rows, spec, params))[1])
+    deep.train_deepfm(rows, rows, DF.Spec([("a", 5)], 1, dim=2, hidden=(3,)), max_epochs=1)
+    assert used == {np.dtype(np.float32)}
+
+
 def test_weights_are_averaged_by_rows_over_shards(spark, monkeypatch):
     monkeypatch.setattr(DF, "BLOCK_NUMBERS", 7)
     spec = DF.Spec([("a", 5)], 1, dim=2, hidden=(3,), dropout=0.0)
